@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,46 +60,53 @@ def _stats_aggs(xs: list[Column], y: Column) -> list[Column]:
     return aggs
 
 
-def _solve(stats: pd.Series, k: int) -> tuple[list[float], float, float]:
-    """Least squares from sums; returns coefficients, intercept and mean squared residual."""
-    n = float(stats["n"])
-    sx = np.array([stats[f"sx{i}"] for i in range(k)], dtype=float)
-    sxy = np.array([stats[f"sxy{i}"] for i in range(k)], dtype=float)
-    sxx = np.zeros((k, k))
-    for i, j in itertools.combinations_with_replacement(range(k), 2):
-        sxx[i, j] = sxx[j, i] = stats[f"sxx{i}_{j}"]
-    mx, my = sx / n, float(stats["sy"]) / n
-    cxx = sxx - n * np.outer(mx, mx)
-    cxy = sxy - n * mx * my
-    cyy = float(stats["syy"]) - n * my * my
-    diag = np.diag(cxx)
-    scale = np.maximum(np.abs(np.diag(sxx)), 1.0)
-    live = diag > 1e-9 * scale
-    beta = np.zeros(k)
-    if live.any():
-        sub = cxx[np.ix_(live, live)]
-        beta[live] = np.linalg.lstsq(sub, cxy[live], rcond=None)[0]
-    intercept = my - float(beta @ mx)
-    sse = cyy - 2 * float(beta @ cxy) + float(beta @ cxx @ beta)
-    return beta.tolist(), intercept, max(sse, 0.0) / n
+def make_line_solver(k: int):
+    """A grouped-pandas function solving each line's least squares from its sums.
 
+    It is self-contained (imports inside, no module globals) so executors can
+    run it without this package installed.
+    """
 
-FIT_SCHEMA = "line string, n_rows bigint, coefficients array<double>, intercept double, mse double"
-
+    def solve(pdf):
+        import itertools as it
 
-def fit_by_line(rows: DataFrame, xs: list[Column], y: Column) -> DataFrame:
-    """Least squares of y on xs per line: (line, n_rows, coefficients, intercept, mse)."""
-    k = len(xs)
-    stats = rows.groupBy("line").agg(*_stats_aggs(xs, y))
+        import numpy as np
+        import pandas as pd
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, r in pdf.iterrows():
-            beta, b0, mse = _solve(r, k)
-            out.append({"line": r["line"], "n_rows": int(r["n"]), "coefficients": beta, "intercept": b0, "mse": mse})
+            n = float(r["n"])
+            sx = np.array([r[f"sx{i}"] for i in range(k)], dtype=float)
+            sxy = np.array([r[f"sxy{i}"] for i in range(k)], dtype=float)
+            sxx = np.zeros((k, k))
+            for i, j in it.combinations_with_replacement(range(k), 2):
+                sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"]
+            mx, my = sx / n, float(r["sy"]) / n
+            cxx = sxx - n * np.outer(mx, mx)
+            cxy = sxy - n * mx * my
+            cyy = float(r["syy"]) - n * my * my
+            live = np.diag(cxx) > 1e-9 * np.maximum(np.abs(np.diag(sxx)), 1.0)
+            beta = np.zeros(k)
+            if live.any():
+                beta[live] = np.linalg.lstsq(cxx[np.ix_(live, live)], cxy[live], rcond=None)[0]
+            intercept = my - float(beta @ mx)
+            sse = cyy - 2 * float(beta @ cxy) + float(beta @ cxx @ beta)
+            out.append({
+                "line": r["line"], "n_rows": int(n), "coefficients": beta.tolist(),
+                "intercept": intercept, "mse": max(sse, 0.0) / n,
+            })
         return pd.DataFrame(out, columns=["line", "n_rows", "coefficients", "intercept", "mse"])
 
-    return stats.groupBy("line").applyInPandas(solve, FIT_SCHEMA)
+    return solve
+
+
+FIT_SCHEMA = "line string, n_rows bigint, coefficients array<double>, intercept double, mse double"
+
+
+def fit_by_line(rows: DataFrame, xs: list[Column], y: Column) -> DataFrame:
+    """Least squares of y on xs per line: (line, n_rows, coefficients, intercept, mse)."""
+    stats = rows.groupBy("line").agg(*_stats_aggs(xs, y))
+    return stats.groupBy("line").applyInPandas(make_line_solver(len(xs)), FIT_SCHEMA)
 
 
 def linear_fit(rows: DataFrame, features: list[str]) -> DataFrame:

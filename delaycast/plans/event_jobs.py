@@ -270,16 +270,6 @@ def delay_profiles(spark: SparkSession, root: str, start: str | None = None, end
     return reports.delay_profiles(inp.stop_events(inp.days(start, end)), at_sequence)
 
 
-_PROFILES_CTE = """
-keep AS (SELECT DISTINCT service_date, trip_id FROM se WHERE stop_sequence = 15 AND delay IS NOT NULL),
-prof AS (
-  SELECT k.service_date, k.trip_id,
-         list_transform(range(0, max(se.stop_sequence) + 1),
-                        i -> max(CASE WHEN se.stop_sequence = i THEN se.delay END)) AS delays
-  FROM keep k JOIN se USING (service_date, trip_id) GROUP BY k.service_date, k.trip_id)
-"""
-
-
 def most_delayed_trips(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                        at_sequence: int = 15, stat: str = "mean", q: float = 0.9) -> DataFrame:
     """Trip-days whose mean (or max) profile delay is above the q-quantile of all profiles."""
