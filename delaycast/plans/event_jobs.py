@@ -123,6 +123,20 @@ def results_nested(spark: SparkSession, root: str, start: str | None = None, end
     return events.results_nested(inp.timetable, inp.final, inp.days(start, end), realtime_only)
 
 
+RESULTS_NESTED_SQL = ALL_STOP_EVENTS + """
+SELECT se.service_date,
+       {'trip_id': trip_id, 'stop_id': stop_id, 'stop_sequence': stop_sequence, 'departure_sec': scheduled_sec} AS stop_time,
+       {'trip_id': trip_id, 'route_id': route_id, 'service_id': se.service_id, 'direction_id': direction_id,
+        'headsign': trip_headsign} AS trip,
+       {'stop_id': stop_id, 'stop_name': stop_name, 'station_id': station_id} AS stop,
+       {'route_id': route_id, 'line': line, 'route_long_name': route_long_name} AS route,
+       {'service_id': se.service_id, 'start_date': c.start_date, 'end_date': c.end_date} AS calendar,
+       CASE WHEN found THEN {'expected_ts': expected_ts, 'observed_sec': observed_sec, 'delay': delay,
+                             'mission': mission, 'terminus': terminus, 'status': status} END AS realtime
+FROM se LEFT JOIN m_calendar c ON c.service_id = se.service_id
+"""
+
+
 def results_flat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                  realtime_only: bool = False) -> DataFrame:
     """The nested day records flattened to ``Entity_field`` columns."""
@@ -270,6 +284,16 @@ def delay_profiles(spark: SparkSession, root: str, start: str | None = None, end
     return reports.delay_profiles(inp.stop_events(inp.days(start, end)), at_sequence)
 
 
+DELAY_PROFILES_SQL = ALL_STOP_EVENTS + """,
+keep AS (SELECT DISTINCT service_date, trip_id FROM se WHERE stop_sequence = 15 AND delay IS NOT NULL),
+mx AS (SELECT service_date, trip_id, max(stop_sequence) AS m FROM se JOIN keep USING (service_date, trip_id) GROUP BY ALL),
+idx AS (SELECT service_date, trip_id, unnest(range(0, m + 1)) AS i FROM mx)
+SELECT idx.service_date, idx.trip_id, list(se.delay ORDER BY idx.i) AS delays
+FROM idx LEFT JOIN se ON se.service_date = idx.service_date AND se.trip_id = idx.trip_id AND se.stop_sequence = idx.i
+GROUP BY idx.service_date, idx.trip_id
+"""
+
+
 def most_delayed_trips(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                        at_sequence: int = 15, stat: str = "mean", q: float = 0.9) -> DataFrame:
     """Trip-days whose mean (or max) profile delay is above the q-quantile of all profiles."""
