@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ROLLOVER_HOUR = 3
 
-_HMS = r"^\d{1,3}:[0-5]\d:[0-5]\d$"
+_HMS = r"^(\d{1,3}):([0-5]\d):([0-5]\d)$"
 _BOARD = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 _DAY = r"^\d{8}$"
 
@@ -23,19 +23,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _group_int(t: Column, pattern: str, i: int) -> Column:
+    """Integer value of regex group ``i``; null when the text does not match."""
+    return F.regexp_extract(t, pattern, i).try_cast("int")
+
+
 def service_seconds(c) -> Column:
     """``H:MM:SS`` (hours may exceed 23, leading zero optional) to seconds.
 
-    Empty or unparseable text gives null.
+    Empty or unparseable text gives null.  Written without branches so the
+    expression stays small enough for whole-stage code generation.
     """
     t = F.trim(_col(c))
-    parts = F.split(t, ":")
-    secs = (
-        F.try_element_at(parts, F.lit(1)).cast("int") * 3600
-        + F.try_element_at(parts, F.lit(2)).cast("int") * 60
-        + F.try_element_at(parts, F.lit(3)).cast("int")
-    )
-    return F.when(t.rlike(_HMS), secs)
+    return _group_int(t, _HMS, 1) * 3600 + _group_int(t, _HMS, 2) * 60 + _group_int(t, _HMS, 3)
 
 
 def yyyymmdd_to_date(c) -> Column:
@@ -47,21 +47,16 @@ def yyyymmdd_to_date(c) -> Column:
 def board_timestamp(c) -> Column:
     """Board text ``dd/MM/yyyy HH:mm`` to a naive timestamp; impossible values give null."""
     t = F.trim(_col(c))
-
-    def g(i):
-        return F.regexp_extract(t, _BOARD, i).cast("int")
-
-    return F.when(
-        t.rlike(_BOARD),
-        F.try_make_timestamp_ntz(g(3), g(2), g(1), g(4), g(5), F.lit(0)),
+    return F.try_make_timestamp_ntz(
+        _group_int(t, _BOARD, 3), _group_int(t, _BOARD, 2), _group_int(t, _BOARD, 1),
+        _group_int(t, _BOARD, 4), _group_int(t, _BOARD, 5), F.lit(0),
     )
 
 
 def day_time_timestamp(day, time) -> Column:
     """``yyyyMMdd`` plus ``HH:MM:SS`` (a normal clock time) to a naive timestamp."""
-    d = yyyymmdd_to_date(day)
     s = service_seconds(time)
-    return F.when(s < 86400, service_timestamp(d, s))
+    return service_timestamp(yyyymmdd_to_date(day), F.when(s < 86400, s))
 
 
 def service_timestamp(service_date, seconds) -> Column:

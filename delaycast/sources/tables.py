@@ -86,9 +86,35 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Fact tables whose rows are parsed and re-keyed right after the scan, with
+# the key their first aggregation groups by.
+FACT_TABLES = {
+    "departure_log": ("station_id", "day_train_num"),
+    "board_responses": ("station_8d", "request_ts"),
+}
+
+
+def spread_if_unsplit(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Hash-partition an input that arrives in fewer splits than the cluster has cores.
+
+    A large input stored as a few unsplittable files (one Parquet row group,
+    say) would otherwise be parsed by a handful of tasks.  Partitioning by the
+    key of the first aggregation lets that aggregation run without another
+    exchange.  Inputs made of many files already scan in parallel and are
+    left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *key)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if name in FACT_TABLES:
+        df = spread_if_unsplit(df, FACT_TABLES[name])
+    return df
