@@ -4,13 +4,13 @@ Exact quantiles use Spark's ``percentile`` (linear interpolation, a value ->
 count buffer that aggregates partially); the history-wide per-line
 percentiles use ``percentile_approx``, a mergeable sketch whose error bound is
 set by ``accuracy``.  Thresholds computed over a whole report (a quantile of
-all stations' peaks, say) are one-row aggregates joined back, never values
-collected on the driver.
+all stations' peaks, say) are scalar subqueries evaluated by Spark, never
+values collected on the driver and never joins of all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.functions import servicetime as st
@@ -50,20 +50,15 @@ def station_hourly_stops(se: DataFrame) -> DataFrame:
 def peak_stations(hourly: DataFrame, q: float = 0.8) -> DataFrame:
     """Stations whose busiest hour is strictly above the q-quantile of all stations' peaks."""
     peaks = hourly.groupBy("station_id").agg(F.max("n_stops").alias("peak_stops"))
-    threshold = peaks.agg(F.percentile("peak_stops", q).alias("threshold"))
-    return (
-        peaks.join(F.broadcast(threshold), F.col("peak_stops") > F.col("threshold"))
-        .select("station_id", "peak_stops", "threshold")
-    )
+    threshold = peaks.agg(F.percentile("peak_stops", q)).scalar()
+    return peaks.where(F.col("peak_stops") > threshold).select("station_id", "peak_stops", threshold.alias("threshold"))
 
 
 def observed_stops_histogram(se: DataFrame) -> DataFrame:
     """Distribution of observed stops per trip-day."""
     per = se.groupBy("service_date", "trip_id").agg(F.count("observed_sec").alias("observed_stops"))
     hist = per.groupBy("observed_stops").agg(F.count(F.lit(1)).alias("n_trip_days"))
-    # The histogram has one row per distinct count (bounded by trip length),
-    # so the grand total is a window over that small frame.
-    total = F.sum("n_trip_days").over(Window.partitionBy())
+    total = per.agg(F.count(F.lit(1))).scalar()
     return hist.select("observed_stops", "n_trip_days", (F.col("n_trip_days") / total).alias("share"))
 
 
@@ -95,10 +90,8 @@ def most_delayed_trips(profiles: DataFrame, stat: str = "mean", q: float = 0.9)
     else:
         raise ValueError("stat must be 'mean' or 'max'")
     vals = profiles.select("service_date", "trip_id", F.when(F.size(nn) > 0, value).alias("value"))
-    threshold = vals.agg(F.percentile("value", q).alias("threshold"))
-    return vals.join(F.broadcast(threshold), F.col("value") > F.col("threshold")).select(
-        "service_date", "trip_id", "value", "threshold"
-    )
+    threshold = vals.agg(F.percentile("value", q)).scalar()
+    return vals.where(F.col("value") > threshold).select("service_date", "trip_id", "value", threshold.alias("threshold"))
 
 
 def delay_by_hour_line(se: DataFrame) -> DataFrame:

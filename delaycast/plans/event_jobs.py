@@ -78,29 +78,41 @@ FROM typed_log GROUP BY station_8d
 """
 
 
+JSON_COLUMNS = (
+    "station_id", "day_train_num", "train_num", "service_date", "expected_sec", "expected_ts",
+    "request_ts", "data_freshness", "mission", "terminus", "status", "n_writes",
+)
+
+
 def json_records_export(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                         out_path: str | None = None) -> DataFrame:
-    """Export current departures of a day range as JSON records, one file set per service day."""
+    """Export current departures of a day range as JSON records (nulls omitted), one file set per service day.
+
+    The returned rows are read back from the written files: key columns and
+    the JSON text of each record.
+    """
     inp = Inputs(spark, root)
-    final = departures.final_departures(inp.log)
-    days: DaySelection = inp.days(start, end)
     from delaycast.operators.schedule import restrict_days
 
-    rows = restrict_days(final, days)
-    cols = [c for c in rows.columns]
-    payload = F.to_json(
-        F.struct(*[
-            F.date_format(c, "yyyy-MM-dd").alias(c) if c == "service_date"
-            else (F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss").alias(c) if c.endswith("_ts") else F.col(c))
-            for c in cols
-        ])
-    )
-    out = rows.select("station_id", "day_train_num", "service_date", payload.alias("json"))
+    rows = restrict_days(departures.final_departures(inp.log), inp.days(start, end))
+    fields = []
+    for c in JSON_COLUMNS:
+        if c == "service_date":
+            fields.append(F.date_format(c, "yyyy-MM-dd").alias(c))
+        elif c.endswith("_ts"):
+            fields.append(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss").alias(c))
+        else:
+            fields.append(F.col(c))
+    out = rows.select("service_date", F.to_json(F.struct(*fields)).alias("value"))
     path = out_path or scratch_path(spark, "departures_json")
-    out.select("service_date", "json").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("service_date").text(path)
-    return out
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date").text(path)
+    back = spark.read.text(path)
+    return back.select(
+        F.get_json_object("value", "$.station_id").alias("station_id"),
+        F.get_json_object("value", "$.day_train_num").alias("day_train_num"),
+        F.col("service_date").cast("date").alias("service_date"),
+        F.col("value").alias("json"),
+    )
 
 
 def schedule_realtime_join(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:

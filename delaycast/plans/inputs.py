@@ -18,7 +18,7 @@ from delaycast.operators import events
 from delaycast.operators.schedule import DaySelection
 from delaycast.sources import departures
 from delaycast.sources.gtfs import Timetable
-from delaycast.sources.tables import read_table
+from delaycast.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_INSTANT = 8 * 3600
 
@@ -44,7 +44,9 @@ class Inputs:
         return departures.final_departures(self.log)
 
     def all_days(self) -> DataFrame:
-        return departures.log_day_span(self.log)
+        # Only one column is needed, so read the stored log directly (no spreading).
+        raw = self.spark.read.schema(SCHEMAS["departure_log"]).parquet(table_path(self.root, "departure_log"))
+        return departures.log_day_span(raw.select("expected_passage_day"))
 
     def first_day(self) -> DataFrame:
         return self.all_days().agg(F.min("service_date").alias("service_date"))
