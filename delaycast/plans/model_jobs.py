@@ -105,17 +105,22 @@ def predict_delay(spark: SparkSession, root: str, start: str | None = None, end:
     return scored.select("service_date", "snapshot_sec", "trip_id", "stop_sequence", "line", "model_id", "predicted_delay")
 
 
-def _predict_sql(rows: str) -> str:
+_SQL_FEATURE_VALUES = {
+    "last_observed_delay": "CAST(r.last_observed_delay AS DOUBLE)",
+    "station_median_delay": "r.station_median_delay",
+    "line_median_delay": "r.line_median_delay",
+    "sequence_diff": "CAST(r.sequence_diff AS DOUBLE)",
+    "scheduled_travel_sec": "CAST(r.scheduled_travel_sec AS DOUBLE)",
+    "rolling_trips": "CAST(r.rolling_trips AS DOUBLE)",
+    "business_day": "CASE WHEN r.business_day THEN 1.0 WHEN NOT r.business_day THEN 0.0 END",
+    "direction_id": "CAST(r.direction_id AS DOUBLE)",
+}
+
+
+def _predict_sql(rows: str, available: tuple[str, ...] = tuple(_SQL_FEATURE_VALUES)) -> str:
     def value(x: str) -> str:
-        return (
-            f"CASE {x} WHEN 'last_observed_delay' THEN CAST(r.last_observed_delay AS DOUBLE) "
-            "WHEN 'station_median_delay' THEN r.station_median_delay WHEN 'line_median_delay' THEN r.line_median_delay "
-            "WHEN 'sequence_diff' THEN CAST(r.sequence_diff AS DOUBLE) "
-            "WHEN 'scheduled_travel_sec' THEN CAST(r.scheduled_travel_sec AS DOUBLE) "
-            "WHEN 'rolling_trips' THEN CAST(r.rolling_trips AS DOUBLE) "
-            "WHEN 'business_day' THEN CASE WHEN r.business_day THEN 1.0 WHEN NOT r.business_day THEN 0.0 END "
-            "WHEN 'direction_id' THEN CAST(r.direction_id AS DOUBLE) END"
-        )
+        arms = " ".join(f"WHEN '{f}' THEN {_SQL_FEATURE_VALUES[f]}" for f in available)
+        return f"CASE {x} {arms} END"
 
     terms = (
         "list_transform(range(1, greatest(len(l.features), len(l.coefficients)) + 1), "
@@ -322,3 +327,35 @@ def trip_predictions(spark: SparkSession, root: str, start: str | None = None, e
     """At an instant, every stop of every trip with an observed passed stop: state, live features, prediction."""
     inp = Inputs(spark, root)
     return live.trip_predictions(inp.stop_events(inp.days(start, end)), inp.table("predictors"), instant)
+
+
+TRIP_PREDICTIONS_SQL = ALL_STOP_EVENTS + f""",
+am AS (SELECT service_date, trip_id, max(stop_sequence) AS s FROM se WHERE observed_sec <= {T} GROUP BY ALL),
+anc AS (SELECT am.service_date, am.trip_id, se.stop_sequence AS aseq, se.delay AS adelay, se.scheduled_sec AS asched
+        FROM am JOIN se ON se.service_date = am.service_date AND se.trip_id = am.trip_id AND se.stop_sequence = am.s),
+stm AS (SELECT service_date, station_id, quantile_cont(delay, 0.5) AS m FROM se
+        WHERE scheduled_sec BETWEEN {T - 1800} AND {T + 300} GROUP BY ALL),
+tb AS (SELECT service_date, trip_id, min(scheduled_sec) AS lo, max(scheduled_sec) AS hi FROM se GROUP BY ALL),
+tr AS (SELECT service_date, count(*) FILTER (WHERE lo <= {T} AND hi >= {T}) AS r FROM tb GROUP BY service_date),
+rows AS (
+  SELECT se.service_date, se.trip_id, se.stop_sequence, se.stop_id, se.line, se.scheduled_sec, se.observed_sec, se.delay,
+         se.scheduled_sec <= {T} AS passed_schedule, se.observed_sec <= {T} AS passed_realtime,
+         se.stop_sequence > anc.aseq AS to_predict,
+         CASE WHEN se.stop_sequence > anc.aseq THEN anc.adelay END AS last_observed_delay,
+         CASE WHEN se.stop_sequence > anc.aseq THEN CAST(se.stop_sequence - anc.aseq AS INTEGER) END AS sequence_diff,
+         CASE WHEN se.stop_sequence > anc.aseq THEN CAST(se.scheduled_sec - anc.asched AS INTEGER) END AS scheduled_travel_sec,
+         CASE WHEN se.stop_sequence > anc.aseq THEN stm.m END AS station_median_delay,
+         CASE WHEN se.stop_sequence > anc.aseq THEN tr.r END AS rolling_trips,
+         CASE WHEN se.stop_sequence > anc.aseq THEN se.business_day END AS business_day
+  FROM se JOIN anc USING (service_date, trip_id)
+  LEFT JOIN stm ON stm.service_date = se.service_date AND stm.station_id = se.station_id
+  LEFT JOIN tr ON tr.service_date = se.service_date),
+""" + _LATEST_CTE + "," + _predict_sql(
+    "rows", ("last_observed_delay", "station_median_delay", "sequence_diff", "scheduled_travel_sec",
+             "rolling_trips", "business_day")
+) + """
+SELECT service_date, trip_id, stop_sequence, stop_id, line, scheduled_sec, observed_sec, delay, passed_schedule,
+       passed_realtime, to_predict, last_observed_delay, sequence_diff, scheduled_travel_sec, station_median_delay,
+       rolling_trips, business_day, model_id, CASE WHEN to_predict THEN predicted_delay END AS predicted_delay
+FROM scored
+"""

@@ -103,8 +103,13 @@ def spread_if_unsplit(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     exchange.  Inputs made of many files already scan in parallel and are
     left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) keep the scan as is.
+        return df
+    if splits < cores:
         return df.repartition(cores, *key)
     return df
 
