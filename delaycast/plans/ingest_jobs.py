@@ -46,16 +46,22 @@ def _append_new_log_rows(spark: SparkSession, parsed: DataFrame, log_path: str)
 def ingest_boards(spark: SparkSession, responses: DataFrame, base: str, batch_id: str | None = None) -> None:
     """Parse, enrich and upsert a batch of board responses into the departures table under ``base``."""
     trains, malformed = boards.parse_boards(responses)
-    deps, rejected = boards.enrich_trains(trains)
-    q = os.path.join(base, "quarantine")
-    malformed.write.mode("append").parquet(os.path.join(q, "malformed"))
-    rejected.write.mode("append").parquet(os.path.join(q, "rejected_trains"))
-    _append_new_log_rows(spark, deps, os.path.join(base, "board_log"))
-    stage = os.path.join(base, "stage", f"batch={batch_id or uuid.uuid4().hex}")
-    store.upsert_partitions(
-        spark, deps.select(*departures.DEPARTURE_COLUMNS), os.path.join(base, "departures"), stage,
-        boards.upsert_departures,
-    )
+    # XML parsing is the expensive step and its output feeds four writes, so
+    # keep it for the duration of this batch (recomputed if an executor is lost).
+    trains = trains.persist()
+    try:
+        deps, rejected = boards.enrich_trains(trains)
+        q = os.path.join(base, "quarantine")
+        malformed.write.mode("append").parquet(os.path.join(q, "malformed"))
+        rejected.write.mode("append").parquet(os.path.join(q, "rejected_trains"))
+        _append_new_log_rows(spark, deps, os.path.join(base, "board_log"))
+        stage = os.path.join(base, "stage", f"batch={batch_id or uuid.uuid4().hex}")
+        store.upsert_partitions(
+            spark, deps.select(*departures.DEPARTURE_COLUMNS), os.path.join(base, "departures"), stage,
+            boards.upsert_departures,
+        )
+    finally:
+        trains.unpersist()
 
 
 def initialise_departures(spark: SparkSession, log: DataFrame, base: str) -> None:
