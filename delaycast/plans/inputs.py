@@ -9,6 +9,7 @@ the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,5 +64,22 @@ class Inputs:
             return self.first_day()
         return (day, day)
 
+    def final_for(self, days: DaySelection) -> DataFrame:
+        """Final departures, scanning only the log rows an explicit day range can need.
+
+        A key's service day is fixed by its ``day_train_num`` prefix, and its
+        forecasts stay within a day of it, so the scan keeps keys of the range
+        plus one day on each side (a filter Parquet row-group statistics can
+        use); the choice of the final write per key is unchanged.
+        """
+        if not isinstance(days, tuple):
+            return self.final
+        lo = dt.date.fromisoformat(days[0]) - dt.timedelta(days=1)
+        hi = dt.date.fromisoformat(days[1]) + dt.timedelta(days=2)
+        log = self.log.where(
+            (F.col("day_train_num") >= lo.strftime("%Y%m%d")) & (F.col("day_train_num") < hi.strftime("%Y%m%d"))
+        )
+        return departures.final_departures(log)
+
     def stop_events(self, days: DaySelection, weekday_flags: bool = True) -> DataFrame:
-        return events.stop_events(self.timetable, self.final, days, weekday_flags)
+        return events.stop_events(self.timetable, self.final_for(days), days, weekday_flags)
