@@ -191,14 +191,19 @@ def route_section(
         .groupBy(F.col("_e.stop_id").alias("stop_id"))
         .agg(F.min("position").cast("int").alias("position"))
     )
-    served = sched.select("trip_id", "stop_id").distinct().join(F.broadcast(section), "stop_id")
-    per = served.groupBy("trip_id").agg(
+    served = sched.select("trip_id", "stop_id").distinct()
+    per = served.join(F.broadcast(section), "stop_id").groupBy("trip_id").agg(
         F.count(F.lit(1)).cast("int").alias("section_stops"),
         F.array_sort(F.collect_list("position")).alias("positions"),
-        F.collect_set("stop_id").alias("_stops"),
     ).where(F.col("section_stops") >= min_stops)
-    if passes_by_all:
-        per = per.where(F.size(F.array_except(F.array(*[F.lit(s) for s in passes_by_all]), F.col("_stops"))) == 0)
-    if passes_by_one:
-        per = per.where(F.arrays_overlap(F.col("_stops"), F.array(*[F.lit(s) for s in passes_by_one])))
+    if passes_by_all or passes_by_one:
+        chosen = list(dict.fromkeys((passes_by_all or []) + (passes_by_one or [])))
+        hits = served.where(F.col("stop_id").isin(chosen)).groupBy("trip_id").agg(
+            F.collect_set("stop_id").alias("_stops")
+        )
+        per = per.join(hits, "trip_id")
+        if passes_by_all:
+            per = per.where(F.size(F.array_except(F.array(*[F.lit(x) for x in passes_by_all]), F.col("_stops"))) == 0)
+        if passes_by_one:
+            per = per.where(F.arrays_overlap(F.col("_stops"), F.array(*[F.lit(x) for x in passes_by_one])))
     return per.select("trip_id", "section_stops", "positions")
