@@ -25,8 +25,6 @@ from delaycast.session import scratch_path
 
 T = DEFAULT_INSTANT
 DEFAULT_FEATURES = list(snapshots.FEATURES_DEFAULT)
-# The eleven lines of the network.
-DEFAULT_LINES = None
 
 
 def build_training_set(se: DataFrame, tempo: int = 30, as_of: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions import servicetime as st
-from delaycast.sources.tables import SCHEMAS, WEEKDAYS, read_table
+from delaycast.sources.tables import WEEKDAYS, read_table
 
 # Primary key of every GTFS table, used to merge feed downloads.
 GTFS_KEYS: dict[str, tuple[str, ...]] = {
@@ -147,6 +147,3 @@ def feed_check(raw: dict[str, DataFrame]) -> DataFrame:
 def read_raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, f"gtfs_{t}") for t in GTFS_KEYS}
 
-
-def raw_schema(name: str):
-    return SCHEMAS[f"gtfs_{name}"]

@@ -77,10 +77,6 @@ SCHEMAS: dict[str, StructType] = {
     ]),
 }
 
-GTFS_TABLES = (
-    "agency", "calendar", "calendar_dates", "routes", "stop_times", "stops", "trips",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
