@@ -234,7 +234,7 @@ FROM se GROUP BY service_date, trip_id
 def realtime_coverage(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Scheduled stops that found an observation, per line, per station and overall, per day."""
     inp = Inputs(spark, root)
-    return reports.realtime_coverage(inp.stop_events(inp.days(start, end)))
+    return reports.realtime_coverage(inp.stop_events(inp.days(start, end), reused=True))
 
 
 REALTIME_COVERAGE_SQL = ALL_STOP_EVENTS + """,
@@ -264,7 +264,7 @@ def peak_stations(spark: SparkSession, root: str, start: str | None = None, end:
                   q: float = 0.8) -> DataFrame:
     """Busiest stations: peak hourly stops strictly above the q-quantile of all stations' peaks."""
     inp = Inputs(spark, root)
-    return reports.peak_stations(reports.station_hourly_stops(inp.stop_events(inp.days(start, end))), q)
+    return reports.peak_stations(reports.station_hourly_stops(inp.stop_events(inp.days(start, end), reused=True)), q)
 
 
 PEAK_STATIONS_SQL = ALL_STOP_EVENTS + """,
@@ -279,7 +279,7 @@ SELECT station_id, peak_stops, threshold FROM p, t WHERE peak_stops > threshold
 def observed_stops_histogram(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Distribution of the number of observed stops per trip-day."""
     inp = Inputs(spark, root)
-    return reports.observed_stops_histogram(inp.stop_events(inp.days(start, end)))
+    return reports.observed_stops_histogram(inp.stop_events(inp.days(start, end), reused=True))
 
 
 OBSERVED_STOPS_HISTOGRAM_SQL = ALL_STOP_EVENTS + """,
@@ -293,7 +293,7 @@ def delay_profiles(spark: SparkSession, root: str, start: str | None = None, end
                    at_sequence: int = 15) -> DataFrame:
     """Delay at each stop sequence of every trip-day with a delay at the chosen sequence."""
     inp = Inputs(spark, root)
-    return reports.delay_profiles(inp.stop_events(inp.days(start, end)), at_sequence)
+    return reports.delay_profiles(inp.stop_events(inp.days(start, end), reused=True), at_sequence)
 
 
 DELAY_PROFILES_SQL = ALL_STOP_EVENTS + """,
@@ -310,7 +310,7 @@ def most_delayed_trips(spark: SparkSession, root: str, start: str | None = None,
                        at_sequence: int = 15, stat: str = "mean", q: float = 0.9) -> DataFrame:
     """Trip-days whose mean (or max) profile delay is above the q-quantile of all profiles."""
     inp = Inputs(spark, root)
-    prof = reports.delay_profiles(inp.stop_events(inp.days(start, end)), at_sequence)
+    prof = reports.delay_profiles(inp.stop_events(inp.days(start, end), reused=True), at_sequence)
     return reports.most_delayed_trips(prof, stat, q)
 
 

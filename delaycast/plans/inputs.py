@@ -19,6 +19,7 @@ from delaycast.operators import events
 from delaycast.operators.schedule import DaySelection
 from delaycast.sources import departures
 from delaycast.sources.gtfs import Timetable
+from delaycast.session import ensure_checkpoint_dir
 from delaycast.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_INSTANT = 8 * 3600
@@ -81,5 +82,15 @@ class Inputs:
         )
         return departures.final_departures(log)
 
-    def stop_events(self, days: DaySelection, weekday_flags: bool = True) -> DataFrame:
-        return events.stop_events(self.timetable, self.final_for(days), days, weekday_flags)
+    def stop_events(self, days: DaySelection, weekday_flags: bool = True, reused: bool = False) -> DataFrame:
+        """Stop events of the days; ``reused=True`` when the caller reads them several times.
+
+        A reused frame is checkpointed to the shared checkpoint folder, so each
+        branch of the caller's plan reads it instead of re-deriving timetable
+        merges and the log compaction, and the lineage is cut there.
+        """
+        se = events.stop_events(self.timetable, self.final_for(days), days, weekday_flags)
+        if reused:
+            ensure_checkpoint_dir(self.spark)
+            se = se.checkpoint(eager=True)
+        return se

@@ -98,7 +98,7 @@ def predict_delay(spark: SparkSession, root: str, start: str | None = None, end:
                   instant: int = DEFAULT_INSTANT, as_of: str | None = None) -> DataFrame:
     """Feature-matrix rows scored with the latest stored model of each row's line."""
     inp = Inputs(spark, root)
-    rows = snapshots.feature_rows(inp.stop_events(inp.days(start, end)), instant, instant, 1, as_of=as_of)
+    rows = snapshots.feature_rows(inp.stop_events(inp.days(start, end), reused=True), instant, instant, 1, as_of=as_of)
     scored = models.apply_latest_model(rows, inp.table("predictors"))
     return scored.select("service_date", "snapshot_sec", "trip_id", "stop_sequence", "line", "model_id", "predicted_delay")
 
@@ -324,7 +324,7 @@ def trip_predictions(spark: SparkSession, root: str, start: str | None = None, e
                      instant: int = DEFAULT_INSTANT) -> DataFrame:
     """At an instant, every stop of every trip with an observed passed stop: state, live features, prediction."""
     inp = Inputs(spark, root)
-    return live.trip_predictions(inp.stop_events(inp.days(start, end)), inp.table("predictors"), instant)
+    return live.trip_predictions(inp.stop_events(inp.days(start, end), reused=True), inp.table("predictors"), instant)
 
 
 TRIP_PREDICTIONS_SQL = ALL_STOP_EVENTS + f""",
