@@ -51,7 +51,10 @@ def typed_log(log: DataFrame) -> DataFrame:
 def latest_per_key(typed: DataFrame, count_writes: bool = False) -> DataFrame:
     """Final row per departure key: latest ``request_ts``, ties to the later ``expected_ts``."""
     rest = [c for c in DEPARTURE_COLUMNS if c not in DEPARTURE_KEY and c not in ("request_ts", "expected_ts")]
-    aggs = [F.max(F.struct("request_ts", "expected_ts", *rest)).alias("_f")]
+    value = F.struct("request_ts", "expected_ts", *rest)
+    # The ordering repeats every field after the two that decide, so the pick is
+    # deterministic even between writes that tie on both instants.
+    aggs = [F.max_by(value, F.struct("request_ts", "expected_ts", *rest)).alias("_f")]
     if count_writes:
         aggs.append(F.count(F.lit(1)).alias("n_writes"))
     out = typed.groupBy(*DEPARTURE_KEY).agg(*aggs)
