@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 ROLLOVER_HOUR = 3
 
-_HMS = r"^(\d{1,3}):([0-5]\d):([0-5]\d)$"
-_BOARD = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_HMS = r"^\d{1,3}:[0-5]\d:[0-5]\d$"
+_BOARD = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 _DAY = r"^\d{8}$"
 
 
@@ -23,19 +23,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group_int(t: Column, pattern: str, i: int) -> Column:
-    """Integer value of regex group ``i``; null when the text does not match."""
-    return F.regexp_extract(t, pattern, i).try_cast("int")
-
-
 def service_seconds(c) -> Column:
     """``H:MM:SS`` (hours may exceed 23, leading zero optional) to seconds.
 
-    Empty or unparseable text gives null.  Written without branches so the
-    expression stays small enough for whole-stage code generation.
+    Empty or unparseable text gives null.  One pattern check, then plain
+    substring arithmetic: small enough for whole-stage code generation.
     """
     t = F.trim(_col(c))
-    return _group_int(t, _HMS, 1) * 3600 + _group_int(t, _HMS, 2) * 60 + _group_int(t, _HMS, 3)
+    h = F.substring_index(t, ":", 1).try_cast("int")
+    m = F.substring(F.substring_index(t, ":", -2), 1, 2).try_cast("int")
+    s = F.substring_index(t, ":", -1).try_cast("int")
+    return F.when(t.rlike(_HMS), h * 3600 + m * 60 + s)
 
 
 def yyyymmdd_to_date(c) -> Column:
@@ -47,9 +45,13 @@ def yyyymmdd_to_date(c) -> Column:
 def board_timestamp(c) -> Column:
     """Board text ``dd/MM/yyyy HH:mm`` to a naive timestamp; impossible values give null."""
     t = F.trim(_col(c))
-    return F.try_make_timestamp_ntz(
-        _group_int(t, _BOARD, 3), _group_int(t, _BOARD, 2), _group_int(t, _BOARD, 1),
-        _group_int(t, _BOARD, 4), _group_int(t, _BOARD, 5), F.lit(0),
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    return F.when(
+        t.rlike(_BOARD),
+        F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
 
 
