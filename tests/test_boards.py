@@ -97,3 +97,26 @@ def test_ingest_is_idempotent_and_order_free(spark):
     assert row.expected_ts == dt.datetime(2024, 1, 6, 1, 36)
     log = spark.read.parquet(a + "/board_log")
     assert log.count() == log.dropDuplicates(["station_8d", "request_ts", "position"]).count()
+
+
+def test_parse_matches_plain_xml_parser_on_stored_boards(spark, data_root):
+    """The odd tables' boards (empty, truncated, repeated, odd dates) parse as a plain XML parser reads them."""
+    import os
+
+    from delaycast.sources.tables import read_table
+
+    responses = read_table(spark, os.path.join(data_root, "odd"), "board_responses")
+    rows = [(r.station_8d, r.request_ts, r.body) for r in responses.collect()]
+    trains, malformed = boards.parse_boards(responses)
+    got = sorted((tuple(r) for r in trains.collect()), key=str)
+    assert got == _brute_force(rows)
+    bad = {(s, t) for s, t, b in rows if not _well_formed(b)}
+    assert {(r.station_8d, r.request_ts) for r in malformed.collect()} == bad
+
+
+def _well_formed(body):
+    try:
+        ET.fromstring(body.encode())
+        return True
+    except ET.ParseError:
+        return False
