@@ -224,3 +224,10 @@ def stoptime_details(tt: Timetable) -> DataFrame:
             "arrival_sec", "departure_sec", "line", "service_id", "direction_id", "agency_id",
         )
     )
+
+
+def schedule_limit(df: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
+    """First ``limit`` rows by primary key; 0, None or a non-integer means no limit."""
+    if not isinstance(limit, int) or isinstance(limit, bool) or limit <= 0:
+        return df
+    return df.orderBy(*keys).limit(limit)

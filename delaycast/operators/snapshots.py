@@ -282,3 +282,42 @@ def snapshot_summary(se: DataFrame, instant: int, as_of: str | None = None) -> D
         s("_pred", ra).alias("n_predictable"),
         s("_lab", ra).alias("n_predictable_labelled"),
     )
+
+
+# Column sets of a feature matrix: level 2 = keys, features, labels, baselines
+# and errors; level 1 adds display columns; level 0 keeps every column.
+KEY_COLUMNS = ("service_date", "snapshot_sec", "trip_id", "stop_sequence")
+LABEL_COLUMNS = ("label", "label_ev")
+BASELINE_COLUMNS = ("board_pred", "board_pred_ev", "naive_pred")
+ERROR_COLUMNS = ("naive_abs_error", "naive_sq_error")
+DISPLAY_COLUMNS = ("stop_id",)
+
+
+def matrix_columns(fm: DataFrame, level: int = 2) -> DataFrame:
+    """Select a feature matrix's column set by level (each column once)."""
+    if level == 0:
+        return fm
+    if level not in (1, 2):
+        raise ValueError("level must be 0, 1 or 2")
+    cols = list(KEY_COLUMNS) + (list(DISPLAY_COLUMNS) if level == 1 else [])
+    cols += [c for c in ALL_FEATURES if c not in cols] + list(LABEL_COLUMNS + BASELINE_COLUMNS + ERROR_COLUMNS)
+    return fm.select(*[c for c in cols if c in fm.columns])
+
+
+def split_sets(fm: DataFrame) -> dict[str, DataFrame]:
+    """Features, real labels, baseline predictions and baseline errors, each keyed by the row key."""
+    keys = list(KEY_COLUMNS)
+    return {
+        "X": fm.select(*keys, *[c for c in ALL_FEATURES if c in fm.columns]),
+        "y_real": fm.select(*keys, *LABEL_COLUMNS),
+        "y_pred": fm.select(*keys, *BASELINE_COLUMNS),
+        "y_score": fm.select(*keys, *ERROR_COLUMNS),
+    }
+
+
+def append_matrices(*frames: DataFrame) -> DataFrame:
+    """Bag union of snapshot or day matrices, by column name (missing columns become null)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

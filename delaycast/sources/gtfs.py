@@ -147,3 +147,22 @@ def feed_check(raw: dict[str, DataFrame]) -> DataFrame:
 def read_raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, f"gtfs_{t}") for t in GTFS_KEYS}
 
+
+
+def read_gtfs_csv(spark: SparkSession, folder: str, table: str, feed_date: str) -> DataFrame:
+    """One GTFS ``<table>.txt`` file read as text, columns matched by header name.
+
+    Columns the file lacks come out null; extra columns are ignored; the feed
+    is tagged with ``feed_date``.
+    """
+    import os
+
+    from delaycast.sources.tables import SCHEMAS
+
+    df = spark.read.option("header", True).option("inferSchema", False).csv(os.path.join(folder, f"{table}.txt"))
+    wanted = [f.name for f in SCHEMAS[f"gtfs_{table}"].fields if f.name != "feed_date"]
+    present = set(df.columns)
+    return df.select(
+        *[(F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in wanted],
+        F.lit(feed_date).alias("feed_date"),
+    )
