@@ -100,7 +100,8 @@ def json_records_export(spark: SparkSession, root: str, start: str | None = None
         if c == "service_date":
             fields.append(F.date_format(c, "yyyy-MM-dd").alias(c))
         elif c.endswith("_ts"):
-            fields.append(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss").alias(c))
+            # Casting a naive timestamp to text never applies a zone, unlike date_format.
+            fields.append(F.regexp_replace(F.col(c).cast("string"), " ", "T").alias(c))
         else:
             fields.append(F.col(c))
     out = rows.select("service_date", F.to_json(F.struct(*fields)).alias("value"))
