@@ -5,6 +5,8 @@ import os
 import re
 import xml.etree.ElementTree as ET
 
+import pytest
+
 from delaycast.plans import ingest_jobs
 from delaycast.sources import departures
 from delaycast.sources.tables import read_table
@@ -55,8 +57,9 @@ def _order(r):
                                               r["mission"], r["terminus"], r["status"]))
 
 
-def test_board_ingest_matches_plain_python(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_board_ingest_matches_plain_python(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     existing = {(r.station_id, r.day_train_num): r.asDict()
                 for r in departures.latest_per_key(departures.typed_log(read_table(spark, root, "departure_log"))).collect()}
     merged = {k: [v] for k, v in existing.items()}

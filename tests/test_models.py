@@ -79,3 +79,25 @@ def test_split_is_deterministic_and_near_seventy_percent(spark):
     assert 0.68 <= share <= 0.72
     b = models.assign_sides(df, seed=7)
     assert a.join(b, ["trip_id"]).where(a.side != b.side).count() == 0
+
+
+def test_linear_fit_job_on_stored_training_rows(spark, data_root):
+    """The per-line fit over a real training set reaches NumPy's least-squares error."""
+    import os
+
+    from delaycast.plans import model_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = models.training_filter(model_jobs.training_set_build(spark, folder))
+    feats = list(model_jobs.DEFAULT_FEATURES)
+    got = {r.line: r for r in models.linear_fit(rows, feats).collect()}
+    pdf = rows.toPandas()
+    pdf["business_day"] = pdf["business_day"].astype(float)
+    for line, g in pdf.groupby("line"):
+        X = np.column_stack([np.ones(len(g))] + [g[f].astype(float) for f in feats])
+        beta, *_ = np.linalg.lstsq(X, g["label"].astype(float), rcond=None)
+        mse = float(np.mean((g["label"] - X @ beta) ** 2))
+        assert got[line].n_rows == len(g)
+        assert abs(got[line].mse - mse) <= 1e-6 * max(1.0, mse), line
+        pred = got[line].intercept + np.column_stack([g[f].astype(float) for f in feats]) @ np.array(got[line].coefficients)
+        assert np.allclose(pred, X @ beta, atol=1e-4 * max(1.0, float(np.abs(X @ beta).max())))
