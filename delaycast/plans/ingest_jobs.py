@@ -70,8 +70,16 @@ def initialise_departures(spark: SparkSession, log: DataFrame, base: str) -> Non
     store.overwrite_partitions(current, os.path.join(base, "departures"))
 
 
+DEPARTURES_SCHEMA = (
+    "station_id string, day_train_num string, station_8d string, train_num string, expected_sec int, "
+    "expected_ts timestamp_ntz, request_ts timestamp_ntz, data_freshness bigint, mission string, terminus string, "
+    "status string, service_date date"
+)
+
+
 def read_departures(spark: SparkSession, base: str) -> DataFrame:
-    t = spark.read.parquet(os.path.join(base, "departures"))
+    """The departures table under ``base`` (empty when nothing was ingested yet)."""
+    t = store.read_or_empty(spark, os.path.join(base, "departures"), DEPARTURES_SCHEMA)
     return t.select(*[F.col(c).cast("date") if c == "service_date" else F.col(c) for c in departures.DEPARTURE_COLUMNS])
 
 

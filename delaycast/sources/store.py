@@ -58,3 +58,10 @@ def upsert_partitions(
     staged = spark.read.parquet(stage_path)
     overwrite_partitions(staged.select(*[c for c in staged.columns if c != partition_col], F.col(partition_col)),
                          table_path, partition_col)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table read with its schema; empty when nothing was ever written there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
