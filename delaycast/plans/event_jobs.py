@@ -16,12 +16,7 @@ from delaycast.operators.schedule import DaySelection
 from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.sql_common import ALL_STOP_EVENTS, FIRST_DAY_STOP_EVENTS, FINAL_CTE, with_ctes
 from delaycast.session import scratch_path
-from delaycast.sources import departures
-
-
-def write_stop_events(se: DataFrame, path: str) -> None:
-    """Store the day matrix partitioned by service day (only touched days are replaced)."""
-    se.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(path)
+from delaycast.sources import departures, store
 
 
 def stop_events(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
@@ -29,9 +24,7 @@ def stop_events(spark: SparkSession, root: str, start: str | None = None, end: s
     """Build, store and return the day matrix: every stop event with its final observation."""
     inp = Inputs(spark, root)
     se = inp.stop_events(inp.days(start, end))
-    path = out_path or scratch_path(spark, "stop_events")
-    write_stop_events(se, path)
-    stored = spark.read.parquet(path)
+    stored = store.write_and_read_back(se, out_path or scratch_path(spark, "stop_events"))
     return stored.select(*events.STOP_EVENT_COLUMNS)
 
 
@@ -46,9 +39,8 @@ FROM se
 def departures_latest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Compact the departure write log into the current departures table, stored by service day."""
     final = departures.final_departures(Inputs(spark, root).log)
-    path = out_path or scratch_path(spark, "departures")
-    final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date").parquet(path)
-    return spark.read.parquet(path).select(
+    stored = store.write_and_read_back(final, out_path or scratch_path(spark, "departures"))
+    return stored.select(
         "station_id", "day_train_num", "train_num", "service_date", "expected_sec", "expected_ts",
         "request_ts", "data_freshness", "mission", "terminus", "status", "n_writes",
     )
@@ -108,6 +100,9 @@ def json_records_export(spark: SparkSession, root: str, start: str | None = None
     path = out_path or scratch_path(spark, "departures_json")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date").text(path)
     back = spark.read.text(path)
+    if "service_date" not in back.columns:
+        # nothing exported: no service_date partitions to discover
+        back = back.withColumn("service_date", F.lit(None).cast("date"))
     return back.select(
         F.get_json_object("value", "$.station_id").alias("station_id"),
         F.get_json_object("value", "$.day_train_num").alias("day_train_num"),

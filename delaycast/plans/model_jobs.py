@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators import live, models, snapshots
-from delaycast.plans.event_jobs import write_stop_events
 from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.snapshot_jobs import feature_rows_sql
 from delaycast.plans.sql_common import ALL_STOP_EVENTS
 from delaycast.session import scratch_path
+from delaycast.sources import store
 
 T = DEFAULT_INSTANT
 DEFAULT_FEATURES = list(snapshots.FEATURES_DEFAULT)
@@ -41,8 +41,7 @@ def training_set_build(spark: SparkSession, root: str, start: str | None = None,
     base = out_path or scratch_path(spark, "training_set")
     day_path = os.path.join(base, "day_matrix")
     fm_path = os.path.join(base, "feature_matrix")
-    write_stop_events(inp.stop_events(inp.days(start, end)), day_path)
-    stored = spark.read.parquet(day_path)
+    stored = store.write_and_read_back(inp.stop_events(inp.days(start, end)), day_path)
     rows = build_training_set(stored, tempo, as_of)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "tempo", "service_date"
@@ -50,10 +49,20 @@ def training_set_build(spark: SparkSession, root: str, start: str | None = None,
     return read_training_set(spark, fm_path, tempo, start, end)
 
 
+# Stored training rows: the feature matrix columns plus the snapshot step.
+TRAINING_SET_SCHEMA = (
+    "service_date date, snapshot_sec int, trip_id string, stop_id string, stop_sequence int, line string, "
+    "direction_id int, mission string, last_observed_delay bigint, station_median_delay double, "
+    "line_median_delay double, sequence_diff int, scheduled_travel_sec int, rolling_trips bigint, "
+    "business_day boolean, label bigint, label_ev bigint, board_pred bigint, board_pred_ev bigint, "
+    "naive_pred bigint, naive_abs_error bigint, naive_sq_error bigint, tempo int"
+)
+
+
 def read_training_set(spark: SparkSession, path: str, tempo: int = 30, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     """Stored training rows of one tempo and an inclusive day range (absent days are ignored)."""
-    df = spark.read.parquet(path).where(F.col("tempo") == tempo)
+    df = spark.read.schema(TRAINING_SET_SCHEMA).parquet(path).where(F.col("tempo") == tempo)
     if start is not None:
         df = df.where(F.col("service_date") >= F.lit(start).cast("date"))
     if end is not None:

@@ -10,6 +10,7 @@ later selected by header name whatever the column order of the file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 ARCHIVE_ROW_SCHEMA = "feed string, table_name string, row_number long, fields map<string,string>"
@@ -50,7 +51,13 @@ def _make_unpacker():
 
 def read_gtfs_archives(spark: SparkSession, path_glob: str) -> DataFrame:
     """One row per CSV record of every ``.txt`` member of every landed archive."""
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    try:
+        files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        # no archive has landed yet
+        return spark.createDataFrame([], ARCHIVE_ROW_SCHEMA)
     return files.mapInPandas(_make_unpacker(), ARCHIVE_ROW_SCHEMA)
 
 

@@ -65,3 +65,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def write_and_read_back(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("service_date",)) -> DataFrame:
+    """Store ``df`` partitioned (touched partitions replaced) and return the stored table.
+
+    The table is read back with the written schema, so an empty result reads
+    back as an empty table, and downstream steps start from storage rather
+    than from the lineage that produced it.
+    """
+    schema = df.schema
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
