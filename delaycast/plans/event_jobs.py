@@ -84,7 +84,6 @@ def json_records_export(spark: SparkSession, root: str, start: str | None = None
     the JSON text of each record.
     """
     inp = Inputs(spark, root)
-    from delaycast.operators.schedule import restrict_days
     rows = restrict_days(departures.final_departures(inp.log), inp.days(start, end))
     fields = []
     for c in JSON_COLUMNS:
