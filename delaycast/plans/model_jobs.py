@@ -330,10 +330,11 @@ SELECT level, value, count(*) AS n, avg(naive_abs_error) AS mae, avg(naive_sq_er
 
 
 def trip_predictions(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                     instant: int = DEFAULT_INSTANT) -> DataFrame:
-    """At an instant, every stop of every trip with an observed passed stop: state, live features, prediction."""
+                     instant: int = DEFAULT_INSTANT, features: str = "live") -> DataFrame:
+    """At an instant, every stop of every trip with an observed passed stop: state, features, prediction."""
     inp = Inputs(spark, root)
-    return live.trip_predictions(inp.stop_events(inp.days(start, end), reused=True), inp.table("predictors"), instant)
+    se = inp.stop_events(inp.days(start, end), reused=True)
+    return live.trip_predictions(se, inp.table("predictors"), instant, features)
 
 
 TRIP_PREDICTIONS_SQL = ALL_STOP_EVENTS + f""",

@@ -36,3 +36,27 @@ def test_rolling_count_as_trips(spark):
     loose = snapshots.feature_rows(se, t, t, 1, all_features_required=False, labeled_only=False).collect()
     # Trip C has no anchor, so even without the feature and label requirements it gives no rows.
     assert {r.trip_id for r in loose} == {"OVTSN100002F01"}
+
+
+def test_trip_predictions_with_training_features(spark):
+    from delaycast.operators import live
+    from delaycast.plans.inputs import Inputs
+
+    root = tempfile.mkdtemp(prefix="worked-")
+    tn.write_tables(spark, root, tn.worked_example_tables())
+    inp = Inputs(spark, root)
+    se = inp.stop_events((tn.DAY_ISO, tn.DAY_ISO))
+    preds = spark.createDataFrame([], "model_id long, created_ts timestamp_ntz, line string, features array<string>, "
+                                      "coefficients array<double>, intercept double, library_version string, "
+                                      "delay_threshold int, model_path string")
+    t = 8 * 3600 + 25 * 60
+    rows = live.trip_predictions(se, preds, t, features="training").where("to_predict").collect()
+    got = sorted((r.trip_id, r.stop_sequence, r.last_observed_delay, r.station_median_delay, r.rolling_trips,
+                  r.sequence_diff, r.scheduled_travel_sec) for r in rows)
+    assert got == [
+        ("OVTSN100002F01", 2, 240, 120.0, 8, 1, 600),
+        ("OVTSN100002F01", 3, 240, 180.0, 8, 2, 1200),
+    ]
+    live_rows = live.trip_predictions(se, preds, t).where("to_predict").collect()
+    # live features: trips under way network-wide at 08:25 (B and C), station medians of trains scheduled nearby
+    assert {r.rolling_trips for r in live_rows} == {2}
