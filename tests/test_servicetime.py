@@ -69,3 +69,18 @@ def test_grid_points_bounded(spark):
     v = _one(spark, st.grid_points(F.lit(100), F.lit(3700), 0, 86340, 1800), x="1")
     assert v == [1800, 3600]
     assert _one(spark, st.grid_points(F.lit(100), F.lit(200), 0, 86340, 1800), x="1") == []
+
+
+def test_local_wall_clock_and_epoch(spark):
+    # 2024-03-31 01:30 UTC is 03:30 in Paris (after the spring-forward jump)
+    v = _one(spark, st.to_local_wall_clock(F.lit("2024-03-31 01:30:00").cast("timestamp_ntz")), x="1")
+    assert v == dt.datetime(2024, 3, 31, 3, 30)
+    v = _one(spark, st.to_local_wall_clock(F.lit("2024-01-08 07:00:00").cast("timestamp_ntz")), x="1")
+    assert v == dt.datetime(2024, 1, 8, 8, 0)
+    assert _one(spark, st.epoch_seconds(F.lit("2024-01-08").cast("date"), F.lit(91800)), x="1") == 1704672000 + 91800
+
+
+def test_format_and_day_keys(spark):
+    assert _one(spark, st.format_service_time(F.lit(91920)), x="1") == "25:32:00"
+    assert _one(spark, st.day_train_num(F.lit("2024-01-05").cast("date"), F.lit("012345")), x="1") == "20240105_012345"
+    assert _one(spark, st.business_day(F.lit("2024-01-06").cast("date")), x="1") is False
