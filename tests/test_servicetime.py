@@ -44,17 +44,19 @@ def test_impossible_board_date_is_null(spark):
 
 
 def test_delays_across_midnight(spark):
-    # scheduled and observed wall clocks, both put in service time first
-    cases = [("22:12", "22:12", 0), ("22:12", "22:11", -60), ("22:12", "22:13", 60),
-             ("23:59", "00:01", 120), ("00:01", "23:59", -120)]
+    # (scheduled board time, observed board time, expected delay), both put in service time first
+    cases = [
+        ("02/01/2024 22:12", "02/01/2024 22:12", 0),
+        ("02/01/2024 22:12", "02/01/2024 22:11", -60),
+        ("02/01/2024 22:12", "02/01/2024 22:13", 60),
+        ("02/01/2024 23:59", "03/01/2024 00:01", 120),
+        ("03/01/2024 00:01", "02/01/2024 23:59", -120),
+    ]
     for sched, real, want in cases:
-        day = "02/01/2024"
-        s_ts = st.board_timestamp(F.lit(f"{day} {sched}"))
-        r_ts = st.board_timestamp(F.lit(f"{'03/01/2024' if (sched, real) == ('23:59', '00:01') else day} {real}"))
-        if (sched, real) == ("00:01", "23:59"):
-            s_ts = st.board_timestamp(F.lit(f"03/01/2024 {sched}"))
-        got = _one(spark, st.service_seconds_of(r_ts) - st.service_seconds_of(s_ts), x="1")
-        assert got == want, (sched, real)
+        delay = st.service_seconds_of(st.board_timestamp(F.lit(real))) - st.service_seconds_of(
+            st.board_timestamp(F.lit(sched))
+        )
+        assert _one(spark, delay, x="1") == want, (sched, real)
 
 
 def test_keys(spark):
