@@ -207,3 +207,29 @@ def route_section(
         if passes_by_one:
             per = per.where(F.arrays_overlap(F.col("_stops"), F.array(*[F.lit(x) for x in passes_by_one])))
     return per.select("trip_id", "section_stops", "positions")
+
+
+def forecast_accuracy_by_lead(typed_writes: DataFrame, final: DataFrame, bucket_sec: int = 300) -> DataFrame:
+    """How far each board forecast was from the train's final forecast, by forecast lead time.
+
+    Every write of the log is compared with the final write of its key
+    (station, train-day); ``lead`` is the write's forecast minus its request
+    time, grouped in buckets of ``bucket_sec`` seconds.  The join is on the
+    fine-grained departure key and the per-bucket aggregates are partial, so
+    a hub station does not concentrate work.
+    """
+    fin = final.select("station_id", "day_train_num", F.col("expected_ts").alias("_final_ts"))
+    w = typed_writes.where(F.col("expected_ts").isNotNull() & F.col("data_freshness").isNotNull()).join(
+        fin, ["station_id", "day_train_num"]
+    )
+    err = st.seconds_between("expected_ts", "_final_ts")
+    x = w.select(
+        (F.floor(F.col("data_freshness") / bucket_sec) * bucket_sec).cast("bigint").alias("lead_bucket_sec"),
+        err.alias("_err"),
+    ).where(F.col("_err").isNotNull())
+    return x.groupBy("lead_bucket_sec").agg(
+        F.count(F.lit(1)).alias("n_writes"),
+        F.avg("_err").alias("mean_error"),
+        F.avg(F.abs("_err")).alias("mean_abs_error"),
+        F.percentile(F.abs("_err"), 0.9).alias("p90_abs_error"),
+    )

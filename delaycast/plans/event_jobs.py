@@ -404,3 +404,21 @@ served AS (SELECT DISTINCT trip_id, stop_id FROM se)
 SELECT trip_id, CAST(count(*) AS INTEGER) AS section_stops, list_sort(list(CAST(position AS INTEGER))) AS positions
 FROM served JOIN sec USING (stop_id) GROUP BY trip_id HAVING count(*) >= 5
 """
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, root: str, bucket_sec: int = 300) -> DataFrame:
+    """Board forecast error against the final forecast, by forecast lead time (whole departure log)."""
+    log = Inputs(spark, root).log
+    typed = departures.typed_log(log)
+    return reports.forecast_accuracy_by_lead(typed, departures.latest_per_key(typed), bucket_sec)
+
+
+FORECAST_ACCURACY_BY_LEAD_SQL = with_ctes(FINAL_CTE) + """
+SELECT CAST(floor(w.data_freshness / 300) * 300 AS BIGINT) AS lead_bucket_sec, count(*) AS n_writes,
+       avg(date_diff('second', w.expected_ts, f.expected_ts)) AS mean_error,
+       avg(abs(date_diff('second', w.expected_ts, f.expected_ts))) AS mean_abs_error,
+       quantile_cont(abs(date_diff('second', w.expected_ts, f.expected_ts)), 0.9) AS p90_abs_error
+FROM typed_log w JOIN final f USING (station_id, day_train_num)
+WHERE w.expected_ts IS NOT NULL AND w.data_freshness IS NOT NULL AND f.expected_ts IS NOT NULL
+GROUP BY 1
+"""
