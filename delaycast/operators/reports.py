@@ -233,3 +233,24 @@ def forecast_accuracy_by_lead(typed_writes: DataFrame, final: DataFrame, bucket_
         F.avg(F.abs("_err")).alias("mean_abs_error"),
         F.percentile(F.abs("_err"), 0.9).alias("p90_abs_error"),
     )
+
+
+def delay_growth_by_line(se: DataFrame) -> DataFrame:
+    """How delay builds up between consecutive stops, per line and hour of scheduled time.
+
+    A pair is a stop and the same trip-day's stop at exactly the previous
+    sequence, both with a delay; growth = delay - previous delay.
+    """
+    from delaycast.operators.events import previous_stop_delay
+
+    pairs = previous_stop_delay(se).where(F.col("prev_delay").isNotNull() & F.col("delay").isNotNull())
+    keyed = pairs.join(
+        se.select("service_date", "trip_id", "stop_sequence", "line", "scheduled_sec"),
+        ["service_date", "trip_id", "stop_sequence"],
+    )
+    growth = F.col("delay") - F.col("prev_delay")
+    return keyed.groupBy("line", F.floor(F.col("scheduled_sec") / 3600).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(growth).alias("mean_growth"),
+        F.avg((growth > 0).cast("double")).alias("share_growing"),
+    )

@@ -422,3 +422,18 @@ FROM typed_log w JOIN final f USING (station_id, day_train_num)
 WHERE w.expected_ts IS NOT NULL AND w.data_freshness IS NOT NULL AND f.expected_ts IS NOT NULL
 GROUP BY 1
 """
+
+
+def delay_growth_by_line(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Delay gained or recovered between consecutive stops, per line and scheduled hour."""
+    inp = Inputs(spark, root)
+    return reports.delay_growth_by_line(inp.stop_events(inp.days(start, end), reused=True))
+
+
+DELAY_GROWTH_BY_LINE_SQL = ALL_STOP_EVENTS + """
+SELECT a.line, CAST(floor(a.scheduled_sec / 3600) AS INTEGER) AS hour, count(*) AS n_pairs,
+       avg(a.delay - b.delay) AS mean_growth, avg(CASE WHEN a.delay - b.delay > 0 THEN 1.0 ELSE 0.0 END) AS share_growing
+FROM se a JOIN se b ON b.service_date = a.service_date AND b.trip_id = a.trip_id AND b.stop_sequence = a.stop_sequence - 1
+WHERE a.delay IS NOT NULL AND b.delay IS NOT NULL
+GROUP BY 1, 2
+"""
