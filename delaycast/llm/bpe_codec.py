@@ -47,9 +47,9 @@ class SegmentTreeBpe:
         known = (left >= 0) & (right >= 0) & (self.pairs[slot] == key)
         return np.where(known, self.rank_order[slot] * width + at, NONE)
 
-    def merge_words(self, words: list[str]) -> list[np.ndarray]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         raw = [w.encode() for w in words]
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(raw)
+        out = [b""] * len(raw)
         by_width: dict[int, list[int]] = {}
         for i, w in enumerate(raw):
             by_width.setdefault(max(2, 1 << (len(w) - 1).bit_length()), []).append(i)
@@ -61,7 +61,7 @@ class SegmentTreeBpe:
                     out[i] = ids
         return out
 
-    def merge_group(self, raw: list[bytes], width: int) -> list[np.ndarray]:
+    def merge_group(self, raw: list[bytes], width: int) -> list[bytes]:
         n, lengths = len(raw), np.array([len(w) for w in raw])
         filled = np.arange(width) < lengths[:, None]
         # one more column on the right, and -1 seen from the left, end the links
@@ -97,7 +97,8 @@ class SegmentTreeBpe:
                 tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
             live = live[tree[live, 1] != NONE]
         kept = symbol[:, :width] >= 0
-        return np.split(symbol[:, :width][kept], np.cumsum(kept.sum(1))[:-1])
+        packed, ends = symbol[:, :width][kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Codec:

@@ -8,10 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from delaycast.llm import bpe_codec, token_files
+from delaycast.llm import bpe_codec, quality_model, quality_rules, source_mix, token_files
 from delaycast.llm.common import table
-from delaycast.session import scratch_path
+from delaycast.session import ensure_checkpoint_dir, scratch_path
 
 #: Id that ends each document in token files.
 END_ID = 1
@@ -32,3 +33,34 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "tokens")
     parts = token_files.write_token_files(table(spark, folder, "documents"), out, tokenizer_file(), END_ID)
     return token_files.read_token_files(parts, out)
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    q = quality_rules.quality_rules(docs)
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return q.select("doc_id", *[F.col("quality")[c].alias(c) for c in shown])
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of 1.5 times the corpus takes, by source weight."""
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    mixed = source_mix.mix_sources(docs, keep_text=False)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, from a model that never sees a quarter of the labels.
+
+    The quarter is held out to measure the model: documents whose id, as text,
+    has a CRC-32 that leaves 2 when divided by 4.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = table(spark, folder, "labels").where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    model = quality_model.fit_rules(docs.where(~held_out).join(labels, "doc_id").select("text", "label"))
+    scored = quality_model.score(docs, *model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

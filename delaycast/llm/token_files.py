@@ -14,6 +14,7 @@ Where a part starts in the whole is a prefix sum over the parts' lengths.
 from __future__ import annotations
 
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -51,9 +52,10 @@ def library_encoder(path: str) -> tuple[ChunkEncoder, int]:
     model = tokenizer.model
     letters = dict(enumerate(byte_letters()))
 
-    def merge(words: list[str]) -> Iterator[list[int]]:
+    def merge(words: list[str]) -> Iterator[bytes]:
         for w in words:
-            yield [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))]
+            ids = [t.id for t in model.tokenize(w if w.isascii() and w.isalnum() else w.encode().decode("latin-1").translate(letters))]
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     return ChunkEncoder(spec, merge), tokenizer.get_vocab_size()
 
@@ -133,5 +135,5 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = parts.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    rows = placed.repartition(F.col("part")).mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    rows = placed.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return rows.withColumn("doc_id", F.when(F.col("doc_id") != NULL_ID, F.col("doc_id")))

@@ -9,6 +9,7 @@ it has seen, and hands only new words to the merge routine it is given.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from collections.abc import Callable, Iterable
 
@@ -16,11 +17,14 @@ import numpy as np
 import regex
 
 #: Seen runs and words that a Python worker keeps before it starts afresh.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 800_000
 
 #: Characters of text whose new words are learned together.
 BLOCK_CHARS = 4_000_000
 
+#: One id as it is kept: unsigned, little-endian, 32 bits.
+ID = struct.Struct("<I")
+
 #: Separators for Python's split() that the tokenizers' \s doesn't cover.
 NOT_SPACE = regex.compile("[\x1c-\x1f]")
 SPACE_FREE = regex.compile(r"\S+")
@@ -55,9 +59,9 @@ def byte_letters() -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes whole texts; ``merge_words`` gives the ids of each distinct word."""
+    """Encodes whole texts; ``merge_words`` gives each distinct word's ids as packed integers."""
 
-    def __init__(self, spec: dict, merge_words: Callable[[list[str]], Iterable[np.ndarray]]):
+    def __init__(self, spec: dict, merge_words: Callable[[list[str]], Iterable[bytes]]):
         self.merge_words = merge_words
         self.special = spec["special"]
         self.word = regex.compile(spec["words"])
@@ -75,11 +79,21 @@ class ChunkEncoder:
         return self.word.findall(chunk.lower())
 
     def learn(self, new: set[str]) -> None:
-        parts = {c: self.split(c) for c in new}
-        words = sorted({w for p in parts.values() for w in p if isinstance(w, str)} - self.words.keys())
-        self.words.update(zip(words, (np.asarray(x, "<u4").tobytes() for x in self.merge_words(words)), strict=True))
+        parts: dict[str, tuple[str | int, ...]] = {}
+        for c in new:
+            plain = c.isascii() or (unicodedata.is_normalized("NFC", c) and "Σ" not in c)
+            low = c.lower()
+            if low.isalpha() and plain:
+                parts[c] = (low,)
+            elif low[:-1].isalpha() and plain:  # a word and one sign or digit
+                parts[c] = (low[:-1], low[-1])
+            else:
+                parts[c] = tuple(self.split(c))
+        words = list({w for p in parts.values() for w in p if w.__class__ is str} - self.words.keys())
+        self.words.update(zip(words, self.merge_words(words), strict=True))
+        known = self.words
         for c, p in parts.items():
-            self.chunks[c] = b"".join(self.words[w] if isinstance(w, str) else np.uint32(w).tobytes() for w in p)
+            self.chunks[c] = known[p[0]] if len(p) == 1 and p[0] in known else b"".join([known[w] if w.__class__ is str else ID.pack(w) for w in p])
 
     def encode(self, texts: Iterable[str]) -> Iterable[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; new words are learned for many texts at once."""
