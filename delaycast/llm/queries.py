@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe_codec, quality_model, quality_rules, source_mix, token_files
+from delaycast.llm import bpe_codec, byte_repeats, quality_model, quality_rules, source_mix, token_files, word_repeats
 from delaycast.llm.common import table
 from delaycast.session import ensure_checkpoint_dir, scratch_path
 
@@ -64,3 +64,15 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.fit_rules(docs.where(~held_out).join(labels, "doc_id").select("text", "label"))
     scored = quality_model.score(docs, *model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the 400-byte strings that occur more than once in the corpus."""
+    ensure_checkpoint_dir(spark)
+    return byte_repeats.remove_repeated_bytes(table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the 35-word passages that occur more than once in the corpus."""
+    ensure_checkpoint_dir(spark)
+    return word_repeats.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
