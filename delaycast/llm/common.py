@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.session import scratch_path
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_RE = re.compile(WORD)
@@ -28,3 +30,10 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     a key and therefore get equal results.
     """
     return F.xxhash64(F.col(id_column), F.col(text_column))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` written once to the shared checkpoint folder and read from there."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

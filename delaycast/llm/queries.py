@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe_codec, byte_repeats, quality_model, quality_rules, source_mix, token_files, word_repeats
+from delaycast.llm import bpe_codec, byte_repeats, line_dedup, ngram_join, quality_model, quality_rules, source_mix, token_files, word_repeats
 from delaycast.llm.common import table
 from delaycast.session import ensure_checkpoint_dir, scratch_path
 
@@ -76,3 +76,16 @@ def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every text without the 35-word passages that occur more than once in the corpus."""
     ensure_checkpoint_dir(spark)
     return word_repeats.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text")).drop("kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines that repeat an earlier line of the corpus up to one word."""
+    ensure_checkpoint_dir(spark)
+    lines = line_dedup.repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return lines.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of texts that share four fifths of their five-word sequences."""
+    ensure_checkpoint_dir(spark)
+    return ngram_join.join_similar(table(spark, folder, "documents").select("doc_id", "text")).drop("key")

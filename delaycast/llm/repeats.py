@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.common import document_key, whole_text
+from delaycast.llm.common import document_key, stored, whole_text
 from delaycast.llm.fingerprints import Sequence, window_runs
 
 Codes = Callable[[bytes], np.ndarray]
@@ -73,7 +73,8 @@ def settled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     speaks for all with its content, and only if the shared part also occurs
     with another content.
     """
-    contents = rows.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "place")).alias("one")).checkpoint()
+    one = F.min(F.struct("key", "first", "last", "place")).alias("one")
+    contents = stored(rows.groupBy("gram", "content").agg(F.count("*").alias("n"), one))
     whole = rows.join(contents.where("n > 1").select("gram", "content"), ["gram", "content"], "left_semi").select("key", "first", "last")
     several = contents.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
     return whole, contents.join(several, "gram", "left_semi").select("one.*")
@@ -88,7 +89,7 @@ def repeated_starts(docs: DataFrame, runs: DataFrame, codes: Codes, window: int,
     whole, open_spans = settled(runs)
     for block in blocks:
         spans = open_spans.groupBy("key").agg(F.collect_list(F.struct("first", "last", "place")).alias("spans"))
-        rows = blocks_of(docs.join(spans, "key"), codes, window, block).checkpoint()
+        rows = stored(blocks_of(docs.join(spans, "key"), codes, window, block))
         more, open_spans = settled(rows)
         whole = whole.unionByName(more)
     return whole.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
@@ -106,8 +107,8 @@ def without_repeats(
     """
     names = [x.split()[0] for x in schema.split(", ")]
     keyed = docs.select("doc_id", document_key().alias("key"), whole_text().alias("text"))
-    runs = candidates(runs_of(keyed.select("key", "text"), codes, window, gram).checkpoint()).checkpoint()
-    texts = keyed.select("key", "text").join(runs.select("key").distinct(), "key").dropDuplicates(["key"]).checkpoint()
+    runs = stored(candidates(stored(runs_of(keyed.select("key", "text"), codes, window, gram))))
+    texts = stored(keyed.select("key", "text").join(runs.select("key").distinct(), "key").dropDuplicates(["key"]))
     starts = repeated_starts(texts, runs, codes, window, blocks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaycast.llm.common import WORD, document_key, whole_text
+from delaycast.llm.common import WORD, document_key, stored, whole_text
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -54,7 +54,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     if not keep_text:
         sized = sized.drop("text")
     # ids of the sorted table hold the partition and the place in it: sources of any size are numbered in parallel
-    placed = sized.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("mix_at", F.monotonically_increasing_id()).checkpoint()
+    placed = stored(sized.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("mix_at", F.monotonically_increasing_id()))
     placed = placed.withColumn("mix_part", F.shiftright("mix_at", 33))
     pieces = placed.groupBy("source", "mix_part").agg(F.count("*").alias("n"), F.min("mix_at").alias("first"), F.sum("size").alias("words"))
     targets = source_targets(pieces.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
