@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe_codec, byte_repeats, line_dedup, ngram_join, quality_model, quality_rules, source_mix, token_files, word_repeats
+from delaycast.llm import bpe_codec, byte_repeats, line_dedup, near_vectors, ngram_join, quality_model, quality_rules, source_mix, token_files, word_repeats
 from delaycast.llm.common import table
 from delaycast.session import ensure_checkpoint_dir, scratch_path
 
@@ -89,3 +89,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of texts that share four fifths of their five-word sequences."""
     ensure_checkpoint_dir(spark)
     return ngram_join.join_similar(table(spark, folder, "documents").select("doc_id", "text")).drop("key")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links at cosine 0.9 or more and the component they form."""
+    ensure_checkpoint_dir(spark)
+    return near_vectors.near_duplicates(table(spark, folder, "embeddings").select("vec_id", "embedding"))
