@@ -41,6 +41,14 @@ def line_variants(s: Sequence, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
     return bare, mixed(bare + (i - a + 1).astype(np.uint64) * np.uint64(0x632BE59BD9B4E019) + np.uint64(b - a))
 
 
+def variant_rows(lines: list[tuple]) -> pd.DataFrame:
+    """A row per variant of each line: kind 0 for the line, 1 for bare and 2 for placed variants."""
+    hashes, sizes, *names = zip(*lines, strict=True)
+    kinds = np.concatenate([np.repeat([0, 1, 2], [1, n // 2, n // 2]) for n in sizes])
+    named = {c: pd.Series(v).repeat(sizes).to_numpy() for c, v in zip(("line", "doc_id", "key", "no"), names, strict=True)}
+    return pd.DataFrame({"variant": np.concatenate(hashes).view(np.int64), "kind": kinds, **named})
+
+
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every document with the numbers of its lines that repeat an earlier one.
 
@@ -79,15 +87,19 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            out, size = [], 0
             for key, text, rows in zip(b["key"], b["text"], b["lines"], strict=True):
                 s, first, last = line_words(text.encode())
                 for r in rows:
                     x, y = first[r["no"]], last[r["no"]]
                     bare, placed = line_variants(s, x, y)
-                    whole = s.spans(np.array([x]), np.array([y]))
-                    kinds = np.repeat([0, 1, 2], [1, len(bare), len(placed)])
-                    hashes = np.concatenate((whole, bare, placed)).view(np.int64)
-                    yield pd.DataFrame({"variant": hashes, "kind": kinds, "line": r["line"], "doc_id": r["doc_id"], "key": key, "no": r["no"]})
+                    out.append((np.concatenate((s.spans(np.array([x]), np.array([y])), bare, placed)), 2 * (y - x) + 1, r["line"], r["doc_id"], key, r["no"]))
+                    size += len(out[-1][0])
+                if size > 500_000:
+                    yield variant_rows(out)
+                    out, size = [], 0
+            if out:
+                yield variant_rows(out)
 
     texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     variants = stored(texts.mapInPandas(vary, f"variant long, kind int, line long, doc_id {doc_type}, key long, no int").select("variant", "kind", "line", at.alias("at")))

@@ -20,7 +20,7 @@ from delaycast.llm.fingerprints import Sequence, mixed, word_codes
 from delaycast.llm.groups import components, links_within
 
 
-def band_shape(similarity: float, recall: float, most: int = 32) -> tuple[int, int]:
+def band_shape(similarity: float, recall: float, most: int = 20) -> tuple[int, int]:
     """Bands and rows: the most rows whose bands, ``most`` at most, find a pair at the threshold with chance ``recall``."""
     for rows in range(12, 0, -1):
         bands = int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
