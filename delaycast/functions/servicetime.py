@@ -139,7 +139,7 @@ def null_text(c) -> Column:
 def grid_points(lo, hi, begin: int, end: int, step: int) -> Column:
     """Array of grid instants ``begin + k*step`` (``<= end``) lying in ``[lo, hi]``.
 
-    Empty when no grid instant falls in the interval; lets an operator explode
+    Empty when a bound is null or no grid instant falls in the interval; lets an operator explode
     only the snapshots that can matter for a row instead of the whole grid.
     """
     lo_c = F.greatest(_col(lo).cast("long"), F.lit(begin).cast("long"))
@@ -147,7 +147,7 @@ def grid_points(lo, hi, begin: int, end: int, step: int) -> Column:
     first = F.lit(begin) + F.ceil((lo_c - F.lit(begin)) / F.lit(step)) * F.lit(step)
     last = F.lit(begin) + F.floor((hi_c - F.lit(begin)) / F.lit(step)) * F.lit(step)
     return F.when(
-        first <= last,
+        _col(lo).isNotNull() & _col(hi).isNotNull() & (first <= last),
         F.sequence(first.cast("int"), last.cast("int"), F.lit(step)),
     ).otherwise(F.array().cast("array<int>"))
 

@@ -23,8 +23,9 @@ def stop_events(spark: SparkSession, root: str, start: str | None = None, end: s
                 out_path: str | None = None) -> DataFrame:
     """Build, store and return the day matrix: every stop event with its final observation."""
     inp = Inputs(spark, root)
-    se = inp.stop_events(inp.days(start, end))
-    stored = store.write_and_read_back(se, out_path or scratch_path(spark, "stop_events"))
+    days = inp.days(start, end)
+    path = out_path or scratch_path(spark, "stop_events")
+    stored = store.replace_days(inp.stop_events(days), path, lambda t: restrict_days(t, days), "trip_id")
     return stored.select(*events.STOP_EVENT_COLUMNS)
 
 
@@ -39,7 +40,7 @@ FROM se
 def departures_latest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Compact the departure write log into the current departures table, stored by service day."""
     final = departures.final_departures(Inputs(spark, root).log)
-    stored = store.write_and_read_back(final, out_path or scratch_path(spark, "departures"))
+    stored = store.replace_days(final, out_path or scratch_path(spark, "departures"), lambda t: t, "station_id")
     return stored.select(
         "station_id", "day_train_num", "train_num", "service_date", "expected_sec", "expected_ts",
         "request_ts", "data_freshness", "mission", "terminus", "status", "n_writes",
@@ -84,7 +85,8 @@ def json_records_export(spark: SparkSession, root: str, start: str | None = None
     the JSON text of each record.
     """
     inp = Inputs(spark, root)
-    rows = restrict_days(departures.final_departures(inp.log), inp.days(start, end))
+    days = inp.days(start, end)
+    rows = restrict_days(departures.final_departures(inp.log), days)
     fields = []
     for c in JSON_COLUMNS:
         if c == "service_date":
@@ -101,6 +103,7 @@ def json_records_export(spark: SparkSession, root: str, start: str | None = None
     if "service_date" not in back.columns:
         # nothing exported: no service_date partitions to discover
         back = back.withColumn("service_date", F.lit(None).cast("date"))
+    back = restrict_days(back.withColumn("service_date", F.col("service_date").cast("date")), days)
     return back.select(
         F.get_json_object("value", "$.station_id").alias("station_id"),
         F.get_json_object("value", "$.day_train_num").alias("day_train_num"),

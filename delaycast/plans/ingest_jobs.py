@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,21 @@ def _append_new_log_rows(spark: SparkSession, parsed: DataFrame, log_path: str)
     rows.write.mode("append").partitionBy("request_date").parquet(log_path)
 
 
-def ingest_boards(spark: SparkSession, responses: DataFrame, base: str, batch_id: str | None = None) -> None:
-    """Parse, enrich and upsert a batch of board responses into the departures table under ``base``."""
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose key isn't stored yet; null keys count as equal."""
+    current = store.read_if_exists(spark, path)
+    if current is not None:
+        known = current.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+        rows = rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def ingest_boards(spark: SparkSession, responses: DataFrame, base: str) -> None:
+    """Parse, enrich and upsert a batch of board responses into the departures table under ``base``.
+
+    The latest forecast per key wins, so a batch that is applied again changes nothing.
+    """
     trains, malformed = boards.parse_boards(responses)
     # XML parsing is the expensive step and its output feeds four writes, so
     # keep it for the duration of this batch (recomputed if an executor is lost).
@@ -52,10 +66,10 @@ def ingest_boards(spark: SparkSession, responses: DataFrame, base: str, batch_id
     try:
         deps, rejected = boards.enrich_trains(trains)
         q = os.path.join(base, "quarantine")
-        malformed.write.mode("append").parquet(os.path.join(q, "malformed"))
-        rejected.write.mode("append").parquet(os.path.join(q, "rejected_trains"))
+        _append_new(spark, malformed, os.path.join(q, "malformed"), ["station_8d", "request_ts", "body"])
+        _append_new(spark, rejected, os.path.join(q, "rejected_trains"), ["station_8d", "request_ts", "position"])
         _append_new_log_rows(spark, deps, os.path.join(base, "board_log"))
-        stage = os.path.join(base, "stage", f"batch={batch_id or uuid.uuid4().hex}")
+        stage = os.path.join(base, "stage", f"batch={uuid.uuid4().hex}")
         store.upsert_partitions(
             spark, deps.select(*departures.DEPARTURE_COLUMNS), os.path.join(base, "departures"), stage,
             boards.upsert_departures,
@@ -87,7 +101,7 @@ def board_ingest(spark: SparkSession, root: str, base: str | None = None) -> Dat
     """Seed departures from the write log, ingest all landed boards, return the departures table."""
     base = base or scratch_path(spark, "board_ingest")
     initialise_departures(spark, read_table(spark, root, "departure_log"), base)
-    ingest_boards(spark, read_table(spark, root, "board_responses"), base, batch_id="all")
+    ingest_boards(spark, read_table(spark, root, "board_responses"), base)
     return read_departures(spark, base)
 
 
@@ -99,7 +113,7 @@ def station_list_scan(spark: SparkSession, root: str, names: list[str] | None =
 
 STATION_LIST_SCAN_SQL = """
 SELECT DISTINCT list_name, c AS station_code FROM (
-  SELECT list_name, regexp_replace(unnest(string_split(codes, ',')), '\\s+', '', 'g') AS c FROM station_lists)
+  SELECT list_name, regexp_replace(unnest(string_split(codes, ',')), '^\\s+|\\s+$', '', 'g') AS c FROM station_lists)
 WHERE c <> ''
 """
 
@@ -154,15 +168,15 @@ def timetable_refresh(spark: SparkSession, root: str, base: str | None = None) -
         staged.where(F.col("_reason").isNotNull()).write.mode("overwrite").parquet(
             os.path.join(base, "quarantine", f"v={version}", name)
         )
-        counts = staged.groupBy(F.lit(name).alias("table_name")).agg(
+        counts = staged.agg(
             F.count_if(F.col("_reason").isNull()).alias("rows_merged"),
             F.count_if(F.col("_reason").isNotNull()).alias("rows_rejected"),
         )
-        inputs = df.distinct().groupBy(F.lit(name).alias("table_name")).agg(
+        inputs = df.distinct().agg(
             F.count_distinct("feed_date").alias("feeds"), F.count(F.lit(1)).alias("rows_in")
         )
         summaries.append(
-            inputs.join(counts, "table_name").select("table_name", "feeds", "rows_in", "rows_merged", "rows_rejected")
+            inputs.crossJoin(counts).select(F.lit(name).alias("table_name"), "feeds", "rows_in", "rows_merged", "rows_rejected")
         )
     out = summaries[0]
     for s in summaries[1:]:

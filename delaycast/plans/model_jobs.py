@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.operators import live, models, snapshots
+from delaycast.operators.schedule import restrict_days
 from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.snapshot_jobs import feature_rows_sql
 from delaycast.plans.sql_common import ALL_STOP_EVENTS
@@ -41,12 +43,13 @@ def training_set_build(spark: SparkSession, root: str, start: str | None = None,
     base = out_path or scratch_path(spark, "training_set")
     day_path = os.path.join(base, "day_matrix")
     fm_path = os.path.join(base, "feature_matrix")
-    stored = store.write_and_read_back(inp.stop_events(inp.days(start, end)), day_path)
-    rows = build_training_set(stored, tempo, as_of)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "tempo", "service_date"
-    ).parquet(fm_path)
-    return read_training_set(spark, fm_path, tempo, start, end)
+    days = inp.days(start, end)
+    stored = store.replace_days(inp.stop_events(days), day_path, lambda t: restrict_days(t, days), "trip_id")
+    store.replace_days(
+        build_training_set(stored, tempo, as_of), fm_path,
+        lambda t: restrict_days(t.where(F.col("tempo") == tempo), days), "trip_id", ("tempo", "service_date"),
+    )
+    return restrict_days(read_training_set(spark, fm_path, tempo), days)
 
 
 # Stored training rows: the feature matrix columns plus the snapshot step.
@@ -62,7 +65,7 @@ TRAINING_SET_SCHEMA = (
 def read_training_set(spark: SparkSession, path: str, tempo: int = 30, start: str | None = None,
                       end: str | None = None) -> DataFrame:
     """Stored training rows of one tempo and an inclusive day range (absent days are ignored)."""
-    df = spark.read.schema(TRAINING_SET_SCHEMA).parquet(path).where(F.col("tempo") == tempo)
+    df = spark.read.schema(TRAINING_SET_SCHEMA).parquet(path).where((F.col("tempo") == tempo) & F.col("trip_id").isNotNull())
     if start is not None:
         df = df.where(F.col("service_date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -203,16 +206,19 @@ def model_training(spark: SparkSession, root: str, start: str | None = None, end
                    run_ts: str | None = None, library_version: str = "spark-ols-1") -> DataFrame:
     """Train one least-squares model per line, score it against the naive forecast, register it.
 
-    Each line's model is stored under ``models_path/line=<line>`` and a registry
+    Each run stores its models under ``models_path/run=<run>/line=<line>``, and a registry
     row (run time, line, range, features, coefficients, steps, scores) is
-    appended to ``registry_path``.  Write failures raise.
+    appended to ``registry_path``.  A line whose kept rows all fall on the test
+    side gets a result row without a model.  Write failures raise.
     """
     feats = list(features or DEFAULT_FEATURES)
     rows = models.training_filter(_training_rows(spark, root, start, end), lines)
     sides = models.assign_sides(rows, seed, "row")
     train = sides.where(F.col("side") == "train")
     fit = models.linear_fit(train, feats)
-    n_rows = rows.groupBy("line").agg(F.count(F.lit(1)).alias("n_rows"))
+    n_rows = rows.groupBy("line").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("service_date").alias("first_day"), F.max("service_date").alias("last_day")
+    )
     n_train = train.groupBy("line").agg(F.count(F.lit(1)).alias("n_train"))
     test = sides.where(F.col("side") == "test")
     with_model = test.join(
@@ -227,12 +233,16 @@ def model_training(spark: SparkSession, root: str, start: str | None = None, end
     )
     created = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
     result = (
-        fit.drop("n_rows").join(n_rows, "line").join(n_train, "line", "left").join(scores, "line", "left")
+        n_rows.join(fit.drop("n_rows"), "line", "left").join(n_train, "line", "left").join(scores, "line", "left")
         .select(
             "line", "n_rows", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
-            "coefficients", "intercept", "mae", "naive_mae",
+            "coefficients", "intercept", "mae", "naive_mae", "first_day", "last_day",
         )
     )
+    run = uuid.uuid4().hex[:12]
+    run_path = scratch_path(spark, "model_run")
+    result.write.parquet(run_path)
+    result = spark.read.schema(result.schema).parquet(run_path)
     reg = registry_path or scratch_path(spark, "model_registry")
     mdl = models_path or scratch_path(spark, "models")
     created_ts = F.lit(created).cast("timestamp_ntz")
@@ -240,23 +250,23 @@ def model_training(spark: SparkSession, root: str, start: str | None = None, end
         F.abs(F.xxhash64(F.lit(created), "line")).alias("model_id"),
         created_ts.alias("created_ts"),
         "line",
-        F.lit(start or "").alias("training_start"),
-        F.lit(end or "").alias("training_end"),
+        F.col("first_day").cast("string").alias("training_start"),
+        F.col("last_day").cast("string").alias("training_end"),
         F.array(*[F.lit(f) for f in feats]).alias("features"),
         "coefficients", "intercept",
         F.array(F.lit("regressor")).alias("steps"),
         F.lit(library_version).alias("library_version"),
         F.lit(None).cast("int").alias("delay_threshold"),
-        F.concat(F.lit(mdl.rstrip("/") + "/line="), F.col("line")).alias("model_path"),
+        F.concat(F.lit(f"{mdl.rstrip('/')}/run={run}/line="), F.col("line")).alias("model_path"),
         F.to_json(F.struct("mae", "naive_mae")).alias("scores"),
         "n_rows", "n_train", "mae", "naive_mae",
     )
-    registry_rows.write.mode("append").parquet(reg)
-    written = spark.read.parquet(reg).where(F.col("created_ts") == created_ts)
-    written.select("line", "model_id", "features", "coefficients", "intercept").write.mode("overwrite").partitionBy(
-        "line"
-    ).parquet(mdl)
-    return written.select("line", "n_rows", "n_train", "coefficients", "intercept", "mae", "naive_mae")
+    fitted = registry_rows.where(F.col("coefficients").isNotNull())
+    fitted.select("line", "model_id", "features", "coefficients", "intercept").write.partitionBy("line").parquet(
+        os.path.join(mdl, f"run={run}")
+    )
+    fitted.write.mode("append").parquet(reg)
+    return result.select("line", "n_rows", "n_train", "coefficients", "intercept", "mae", "naive_mae")
 
 
 def model_scores(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:

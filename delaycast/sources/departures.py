@@ -54,7 +54,7 @@ def latest_per_key(typed: DataFrame, count_writes: bool = False) -> DataFrame:
     value = F.struct("request_ts", "expected_ts", *rest)
     # The ordering repeats every field after the two that decide, so the pick is
     # deterministic even between writes that tie on both instants.
-    aggs = [F.max_by(value, F.struct("request_ts", "expected_ts", *rest)).alias("_f")]
+    aggs = [F.max(value).alias("_f")]
     if count_writes:
         aggs.append(F.count(F.lit(1)).alias("n_writes"))
     out = typed.groupBy(*DEPARTURE_KEY).agg(*aggs)

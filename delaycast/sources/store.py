@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.session import scratch_path
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,8 +53,8 @@ def upsert_partitions(
     if not path_exists(spark, os.path.join(stage_path, "_SUCCESS")):
         current = read_if_exists(spark, table_path)
         if current is not None:
-            touched = batch.select(partition_col).distinct()
-            current = current.join(touched, partition_col, "left_semi")
+            touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
+            current = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
         merged = merge(current, batch)
         merged.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
@@ -67,13 +69,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_and_read_back(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("service_date",)) -> DataFrame:
-    """Store ``df`` partitioned (touched partitions replaced) and return the stored table.
+def replace_days(df: DataFrame, path: str, chosen: Callable[[DataFrame], DataFrame], key: str,
+                 partition_cols: tuple[str, ...] = ("service_date",)) -> DataFrame:
+    """Make ``df`` the stored rows of the days that ``chosen`` selects, and return those days from storage.
 
-    The table is read back with the written schema, so an empty result reads
-    back as an empty table, and downstream steps start from storage rather
-    than from the lineage that produced it.
+    Other days stay as they are.  A stored day that has no rows any more is
+    overwritten with one row whose ``key``, never null in real rows, is null;
+    readers leave such rows out.
     """
-    schema = df.schema
+    spark, schema = df.sparkSession, df.schema
+    if path_exists(spark, path):
+        stage = scratch_path(spark, "replaced_days")
+        df.write.parquet(stage)
+        df = spark.read.schema(schema).parquet(stage)
+        old = chosen(spark.read.schema(schema).parquet(path)).select(*partition_cols).distinct()
+        emptied = old.join(df.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull())
+    return chosen(stored).select(*schema.fieldNames())

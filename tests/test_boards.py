@@ -84,12 +84,12 @@ def test_enrich_rejects_bad_trains_alone(spark):
 def test_ingest_is_idempotent_and_order_free(spark):
     later = [("87000011", T0 + dt.timedelta(minutes=5), _body("87000011", _train("06/01/2024 01:36", "012345")))]
     a = tempfile.mkdtemp(prefix="ingest-a-")
-    ingest_boards(spark, _frame(spark, RESPONSES), a, batch_id="1")
-    ingest_boards(spark, _frame(spark, later), a, batch_id="2")
-    ingest_boards(spark, _frame(spark, later), a, batch_id="2")
+    ingest_boards(spark, _frame(spark, RESPONSES), a)
+    ingest_boards(spark, _frame(spark, later), a)
+    ingest_boards(spark, _frame(spark, later), a)
     b = tempfile.mkdtemp(prefix="ingest-b-")
-    ingest_boards(spark, _frame(spark, later), b, batch_id="1")
-    ingest_boards(spark, _frame(spark, RESPONSES), b, batch_id="2")
+    ingest_boards(spark, _frame(spark, later), b)
+    ingest_boards(spark, _frame(spark, RESPONSES), b)
     ta = sorted(tuple(r) for r in read_departures(spark, a).collect())
     tb = sorted(tuple(r) for r in read_departures(spark, b).collect())
     assert ta == tb

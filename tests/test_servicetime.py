@@ -14,10 +14,10 @@ def _one(spark, col, **values):
 
 def test_board_date_to_service_day(spark):
     ts = st.board_timestamp(F.col("d"))
-    assert _one(spark, st.format_day(st.service_date_of(ts)), d="23/05/2012 12:55") == "20120523"
-    assert _one(spark, st.format_service_time(st.service_seconds_of(ts)), d="23/05/2012 12:55") == "12:55:00"
-    assert _one(spark, st.format_day(st.service_date_of(ts)), d="01/07/2016 01:32") == "20160630"
-    assert _one(spark, st.format_service_time(st.service_seconds_of(ts)), d="01/07/2016 01:32") == "25:32:00"
+    assert _one(spark, st.format_day(st.service_date_of(ts)), d="09/11/2023 17:08") == "20231109"
+    assert _one(spark, st.format_service_time(st.service_seconds_of(ts)), d="09/11/2023 17:08") == "17:08:00"
+    assert _one(spark, st.format_day(st.service_date_of(ts)), d="01/03/2024 02:17") == "20240229"
+    assert _one(spark, st.format_service_time(st.service_seconds_of(ts)), d="01/03/2024 02:17") == "26:17:00"
 
 
 def test_rollover_boundary(spark):
@@ -28,8 +28,8 @@ def test_rollover_boundary(spark):
 
 def test_service_time_rolls_to_next_day(spark):
     v = _one(spark, st.service_timestamp(st.yyyymmdd_to_date(F.col("d")), st.service_seconds(F.col("t"))),
-             d="20170215", t="25:26:00")
-    assert v == dt.datetime(2017, 2, 16, 1, 26)
+             d="20231231", t="24:45:30")
+    assert v == dt.datetime(2024, 1, 1, 0, 45, 30)
 
 
 def test_service_seconds_edge_text(spark):
@@ -46,11 +46,11 @@ def test_impossible_board_date_is_null(spark):
 def test_delays_across_midnight(spark):
     # (scheduled board time, observed board time, expected delay), both put in service time first
     cases = [
-        ("02/01/2024 22:12", "02/01/2024 22:12", 0),
-        ("02/01/2024 22:12", "02/01/2024 22:11", -60),
-        ("02/01/2024 22:12", "02/01/2024 22:13", 60),
-        ("02/01/2024 23:59", "03/01/2024 00:01", 120),
-        ("03/01/2024 00:01", "02/01/2024 23:59", -120),
+        ("14/10/2023 23:40", "15/10/2023 00:25", 45 * 60),
+        ("15/10/2023 02:50", "15/10/2023 02:35", -15 * 60),
+        ("31/12/2023 23:58", "01/01/2024 01:03", 65 * 60),
+        ("01/01/2024 00:10", "31/12/2023 23:55", -15 * 60),
+        ("14/10/2023 07:05", "14/10/2023 07:05", 0),
     ]
     for sched, real, want in cases:
         delay = st.service_seconds_of(st.board_timestamp(F.lit(real))) - st.service_seconds_of(
@@ -60,11 +60,11 @@ def test_delays_across_midnight(spark):
 
 
 def test_keys(spark):
-    assert _one(spark, st.train_num_of_trip(F.col("t")), t="DUASN124705F01001-1_408049") == "124705"
-    assert _one(spark, st.station_of_stop(F.col("s")), s="StopPoint:DUA8727613") == "8727613"
-    assert _one(spark, st.station7(F.col("c")), c="87393009") == "8739300"
-    assert _one(spark, st.station7(F.col("c")), c="8739300") == "8739300"
-    assert _one(spark, st.station7(F.col("c")), c="873930") is None
+    assert _one(spark, st.train_num_of_trip(F.col("t")), t="XYZSN300418F02002-3_511") == "300418"
+    assert _one(spark, st.station_of_stop(F.col("s")), s="StopPoint:XYZ8100200") == "8100200"
+    assert _one(spark, st.station7(F.col("c")), c="81002003") == "8100200"
+    assert _one(spark, st.station7(F.col("c")), c="8100200") == "8100200"
+    assert _one(spark, st.station7(F.col("c")), c="810020") is None
 
 
 def test_grid_points_bounded(spark):
@@ -83,6 +83,12 @@ def test_local_wall_clock_and_epoch(spark):
 
 
 def test_format_and_day_keys(spark):
-    assert _one(spark, st.format_service_time(F.lit(91920)), x="1") == "25:32:00"
+    assert _one(spark, st.format_service_time(F.lit(94620)), x="1") == "26:17:00"
     assert _one(spark, st.day_train_num(F.lit("2024-01-05").cast("date"), F.lit("012345")), x="1") == "20240105_012345"
     assert _one(spark, st.business_day(F.lit("2024-01-06").cast("date")), x="1") is False
+
+
+def test_grid_points_need_both_bounds(spark):
+    null = F.lit(None).cast("int")
+    assert _one(spark, st.grid_points(null, F.lit(3700), 0, 86340, 1800), x="1") == []
+    assert _one(spark, st.grid_points(F.lit(100), null, 0, 86340, 1800), x="1") == []
