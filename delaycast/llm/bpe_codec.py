@@ -24,6 +24,8 @@ from delaycast.llm.wordbpe import ChunkEncoder, byte_letters, load_spec
 NONE = np.iinfo(np.int64).max
 #: Cells of the tree arrays that are worked on at once.
 TREE_CELLS = 1 << 20
+#: Tokens of the rows that a task hands back at once.
+YIELD_TOKENS = 1 << 20
 
 
 class SegmentTreeBpe:
@@ -137,12 +139,16 @@ def bpe_round_trip(docs: DataFrame, tokenizer_file: str, digests: bool = False)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = codec(tokenizer_file)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+        names = ["doc_id", "n_tokens", *[x.split()[0] for x in outputs.split(", ")]]
         for b in batches:
-            rows = []
-            for ids in c.encoder.encode(b["text"]):
+            rows, size = [], 0
+            for doc_id, ids in zip(b["doc_id"], c.encoder.encode(b["text"])):
                 decoded = c.decode(ids)
-                rows.append((len(ids), sha(" ".join(c.decimals[ids].tolist())), sha(decoded)) if digests else (len(ids), ids.astype("i4"), decoded))
-            names = [x.split()[0] for x in outputs.split(", ")]
-            yield pd.concat([b[["doc_id"]], pd.DataFrame(rows, columns=["n_tokens", *names], index=b.index)], axis=1)
+                rows.append((doc_id, len(ids), sha(" ".join(c.decimals[ids].tolist())), sha(decoded)) if digests else (doc_id, len(ids), ids.astype("i4"), decoded))
+                size += len(ids)
+                if size >= YIELD_TOKENS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=names)
 
     return docs.select("doc_id", whole_text().alias("text")).mapInPandas(run, f"doc_id {kind}, n_tokens long, {outputs}")
