@@ -61,8 +61,9 @@ def byte_letters() -> list[str]:
 class ChunkEncoder:
     """Encodes whole texts; ``merge_words`` gives each distinct word's ids as packed integers."""
 
-    def __init__(self, spec: dict, merge_words: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, spec: dict, merge_words: Callable[[list[str]], Iterable[bytes]], entries: int = CACHE_ENTRIES):
         self.merge_words = merge_words
+        self.entries = entries
         self.special = spec["special"]
         self.word = regex.compile(spec["words"])
         self.special_re = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -108,7 +109,7 @@ class ChunkEncoder:
         yield from self.encode_block(block)
 
     def encode_block(self, block: list[list[str]]) -> Iterable[np.ndarray]:
-        if len(self.chunks) > CACHE_ENTRIES or len(self.words) > CACHE_ENTRIES:
+        if max(len(self.chunks), len(self.words)) > self.entries:
             self.chunks.clear()
             self.words.clear()
         new = set().union(*block) - self.chunks.keys()
