@@ -6,6 +6,7 @@ from prefix sums: any window of a text costs the same few operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -70,6 +71,23 @@ def word_codes(text: bytes) -> np.ndarray:
     return Sequence(BYTE_CODES[raw]).spans(edges[::2], edges[1::2])
 
 
+def text_runs(texts: Iterable[str], size: int = 1 << 17) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts as UTF-8 in runs of at most ``size`` bytes, each with the place of its first; a longer text is a run of its own.
+
+    NumPy costs less on a run of short texts than on each of them.
+    """
+    run, total, first = [], 0, 0
+    for i, text in enumerate(texts):
+        raw = text.encode()
+        if run and total + len(raw) > size:
+            yield first, run
+            run, total, first = [], 0, i
+        run.append(raw)
+        total += len(raw) + 1
+    if run:
+        yield first, run
+
+
 def sliding_minimum(x: np.ndarray, n: int) -> np.ndarray:
     size = 1
     while 2 * size <= n:

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.common import document_key, stored, whole_text
-from delaycast.llm.fingerprints import IS_SPACE, Sequence, mixed, word_codes
+from delaycast.llm.fingerprints import IS_SPACE, Sequence, mixed, text_runs, word_codes
 
 #: Lines of fewer words recur by chance and are left alone.
 LEAST_WORDS = 8
+#: Hashes of a line's first and last words, half of the line or one less.
+HALVES = ["head_less", "tail_less", "head", "tail"]
 
 
 def line_words(text: bytes) -> tuple[Sequence, np.ndarray, np.ndarray]:
@@ -64,25 +66,25 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for n, text in enumerate(b["text"]):
-                s, first, last = line_words(text.encode())
-                no = np.flatnonzero(last - first >= least_words)
-                x, y = first[no], last[no]
+            for at, texts in text_runs(b["text"]):
+                s, first, last = line_words(b"\n".join(texts))
+                per = np.array([t.count(b"\n") + 1 for t in texts])
+                row = np.repeat(np.arange(at, at + len(texts)), per)
+                no = np.arange(len(row)) - np.repeat(np.cumsum(per) - per, per)
+                compared = np.flatnonzero(last - first >= least_words)
+                x, y, row = first[compared], last[compared], row[compared]
                 half = (y - x) // 2
                 # lines within one edit share the first or the last half - 1 or half words
                 ends = [h for k in (half - 1, half) for h in (mixed(s.spans(x, x + k) + k.astype(np.uint64)), mixed(s.spans(y - k, y) - k.astype(np.uint64)))]
-                out.append((np.full(len(no), n), no, s.spans(x, y).view(np.int64), *[e.view(np.int64) for e in ends]))
-            if out:
-                n, no, line, *ends = map(np.concatenate, zip(*out, strict=True))
-                yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[n], "key": b["key"].to_numpy()[n], "no": no, "line": line, "halves": list(np.stack(ends, 1)) if len(no) else []})
+                named = {"doc_id": b["doc_id"].to_numpy()[row], "key": b["key"].to_numpy()[row], "no": no[compared], "line": s.spans(x, y).view(np.int64)}
+                yield pd.DataFrame(named | {c: h.view(np.int64) for c, h in zip(HALVES, ends, strict=True)})
 
-    lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, halves array<long>"))
+    lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, {', '.join(f'{c} long' for c in HALVES)}"))
     at = F.struct("doc_id", "key", "no")
-    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), F.min("halves").alias("halves")))
-    halves = distinct.select("line", F.explode("halves").alias("half"))
+    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), *[F.min(c).alias(c) for c in HALVES]))
+    halves = distinct.select("line", F.explode(F.array(*HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    likely = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct, "line")
+    likely = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct.select("line", "at"), "line")
     wanted = likely.groupBy("at.key").agg(F.collect_list(F.struct("line", "at.no", "at.doc_id")).alias("lines"))
 
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -69,6 +69,42 @@ def test_lines(corpus):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def within_one_edit(a, b):
+    """Whether one word changed, added or left out turns a into b."""
+    if abs(len(a) - len(b)) > 1:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a == b or any(a[same + i :] == b[same + j :] for i, j in ((1, 1), (0, 1), (1, 0)))
+
+
+def test_lines_equal_brute_force(corpus):
+    rng = random.Random(4)
+    base = [[rng.choice("uvwxyz") + str(rng.randrange(50)) for _ in range(rng.randrange(6, 14))] for _ in range(12)]
+    docs = []
+    for _ in range(60):
+        lines = []
+        for _ in range(rng.randrange(6)):
+            line = list(rng.choice(base))
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randrange(2)] = ["né"] * rng.randrange(2)
+            lines.append(" ".join(line))
+        docs.append("\n".join(lines))
+    docs[7] = "filler " * 40_000 + "\n" + docs[8]  # longer than a run of texts
+    seen, want = [], {}
+    for i, text in enumerate(docs):
+        want[i] = []
+        for no, line in enumerate(text.split("\n")):
+            words = line.split()
+            if len(words) >= 8:
+                if any(within_one_edit(words, s) for s in seen):
+                    want[i].append(no)
+                seen.append(words)
+    assert sum(map(len, want.values())) > 30
+    got = {r.doc_id: r.removed for r in repeated_lines(corpus([(i, t, None) for i, t in enumerate(docs)])).collect()}
+    assert got == want
+
+
 def test_empty_tables(corpus):
     for operator in (remove_repeated_bytes, remove_repeated_passages, repeated_lines):
         assert operator(corpus([])).count() == 0
