@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.common import document_key, stored, whole_text
-from delaycast.llm.fingerprints import Sequence, mixed, word_codes
+from delaycast.llm.fingerprints import Sequence, mixed, text_runs, word_codes
 from delaycast.llm.groups import components, links_within
 
 
@@ -29,9 +29,9 @@ def band_shape(similarity: float, recall: float, most: int = 20) -> tuple[int, i
     return most, 1
 
 
-def ngrams(text: str, n: int) -> np.ndarray:
+def ngrams(text: bytes, n: int) -> np.ndarray:
     """Fingerprints of the distinct word n-grams; a shorter text is one n-gram, an empty one has none."""
-    s = Sequence(word_codes(text.encode()))
+    s = Sequence(word_codes(text))
     return np.unique(s.windows(n) if s.size >= n else s.windows(max(1, s.size)))
 
 
@@ -73,15 +73,18 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for key, text in zip(b["key"], b["text"], strict=True):
-                grams = ngrams(text, n)
-                if len(grams):
-                    least = np.array([((grams ^ (grams >> np.uint64(29))) * s).min() for s in seeds]).reshape(bands, rows)
-                    signs = Sequence(mixed(least).ravel()).spans(np.arange(bands) * rows, np.arange(1, bands + 1) * rows) + np.arange(bands, dtype=np.uint64)
-                    same = mixed(np.array([mixed(grams).sum(), len(grams)], np.uint64)).sum()
-                    out.append((key, int(same.view(np.int64)), signs.view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "grams", "bands"])
+            for at, texts in text_runs(b["text"]):
+                sets = [ngrams(t, n) for t in texts]
+                sizes = np.array([len(s) for s in sets])
+                row = np.flatnonzero(sizes)  # texts without a word get no signature
+                if len(row):
+                    grams, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[row]
+                    spread = grams ^ (grams >> np.uint64(29))
+                    least = Sequence(mixed(np.stack([np.minimum.reduceat(spread * s, starts) for s in seeds], 1)).ravel())
+                    band = np.arange(len(row) * bands)
+                    signs = least.spans(band * rows, (band + 1) * rows).reshape(-1, bands) + np.arange(bands, dtype=np.uint64)
+                    same = mixed(np.add.reduceat(mixed(grams), starts)) + mixed(sizes[row].astype(np.uint64))
+                    yield pd.DataFrame({"key": b["key"].to_numpy()[at + row], "grams": same.view(np.int64), "bands": list(signs.view(np.int64))})
 
     keyed = docs.select("doc_id", document_key().alias("key"), whole_text().alias("text"))
     signed = stored(keyed.select("key", "text").mapInPandas(sign, "key long, grams long, bands array<long>"))
@@ -92,7 +95,7 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield b[["group", "id"]].assign(payload=[ngrams(t, n).tobytes() for t in b["text"]])
+            yield b[["group", "id"]].assign(payload=[ngrams(t.encode(), n).tobytes() for t in b["text"]])
 
     one = sets.join(near, F.col("grams") == F.col("id")).select("key", "id", F.col("component").alias("group"))
     texts = keyed.select("key", "text").join(one, "key").dropDuplicates(["id"])
