@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, {', '.join(f'{c} long' for c in HALVES)}"))
     at = F.struct("doc_id", "key", "no")
-    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), *[F.min(c).alias(c) for c in HALVES]))
+    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in HALVES]))
     halves = distinct.select("line", F.explode(F.array(*HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     likely = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct.select("line", "at"), "line")
@@ -105,12 +105,14 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     variants = stored(texts.mapInPandas(vary, f"variant long, kind int, line long, doc_id {doc_type}, key long, no int").select("variant", "kind", "line", at.alias("at")))
-    earliest = variants.groupBy("variant").agg(*[F.min(F.when(F.col("kind") == k, F.col("at"))).alias(f"at{k}") for k in range(3)])
+    earliest = variants.groupBy("variant").agg(F.count("*").alias("n"), *[F.min(F.when(F.col("kind") == k, F.col("at"))).alias(f"at{k}") for k in range(3)])
+    # stored sides leave a join's shuffles bare, so that Spark can split the rows of a very frequent variant or line
+    earliest = stored(earliest.where("n > 1").drop("n"))
     # a line meets the variants of longer lines, its variants meet shorter lines, and placed variants each other
     before = F.when(F.col("kind") == 0, F.col("at1")).when(F.col("kind") == 1, F.col("at0")).otherwise(F.col("at2"))
     near = variants.join(earliest, "variant").where(before < F.col("at")).select("line").distinct().withColumn("near", F.lit(True))
-    judged = lines.join(distinct.select("line", "at"), "line").join(near, "line", "left")
-    gone = judged.where(F.col("near") | ~at.eqNullSafe(F.col("at"))).groupBy("key").agg(F.sort_array(F.collect_set("no")).alias("removed"))
+    suspects = stored(distinct.select("line", "at", "n").join(near, "line", "left").where("near OR n > 1").drop("n"))
+    gone = lines.join(suspects, "line").where(F.col("near") | ~at.eqNullSafe(F.col("at"))).groupBy("key").agg(F.sort_array(F.collect_set("no")).alias("removed"))
     counted = keyed.select("doc_id", "key", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
     return counted.join(gone, "key", "left").select("doc_id", "key", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
