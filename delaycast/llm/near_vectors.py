@@ -166,7 +166,8 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, k: int = 8, rec
         codes = range(codes.stop, 3 * codes.stop)
     rows = vectors.select("vec_id", F.xxhash64("vec_id", "embedding").alias("id")).join(links, "id", "left").join(connected, "id", "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "id")))
-    least = rows.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    # stored, so that Spark can split the rows of a very large component in the join
+    least = stored(rows.groupBy("component").agg(F.min("vec_id").alias("component_id")))
     return rows.join(least, "component").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
