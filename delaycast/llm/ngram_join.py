@@ -104,10 +104,11 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
     classes = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
 
     named = keyed.select("doc_id", "key").join(signed.select("key", "grams").distinct(), "key", "left")
-    named = named.join(links.withColumnRenamed("id", "grams"), "grams", "left").join(classes.withColumnRenamed("id", "grams"), "grams", "left")
+    # stored sides leave a join's shuffles bare, so that Spark can split the rows of a set or class with very many copies
+    named = named.join(stored(links.join(classes, "id", "full").withColumnRenamed("id", "grams")), "grams", "left")
     # a text without n-grams is a class of its own
     named = stored(named.withColumn("class", F.coalesce("component", "grams", "key")).withColumn("lone", F.col("grams").isNull()))
-    first = named.groupBy("class", "lone").agg(F.min("doc_id").alias("class_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    first = stored(named.groupBy("class", "lone").agg(F.min("doc_id").alias("class_id"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")))
     return named.join(first, ["class", "lone"]).select(
         "doc_id", "key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("key") == F.col("first.key")).alias("kept")
     )
