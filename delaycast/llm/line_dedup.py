@@ -21,8 +21,8 @@ from delaycast.llm.fingerprints import IS_SPACE, Sequence, mixed, text_runs, wor
 
 #: Lines of fewer words recur by chance and are left alone.
 LEAST_WORDS = 8
-#: Hashes of a line's first and last words, half of the line or one less.
-HALVES = ["head_less", "tail_less", "head", "tail"]
+#: Hashes of a line's two halves, as it is and as if one word were left out.
+HALVES = ["head", "tail", "head_less", "tail_less"]
 
 
 def line_words(text: bytes) -> tuple[Sequence, np.ndarray, np.ndarray]:
@@ -73,17 +73,20 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                 no = np.arange(len(row)) - np.repeat(np.cumsum(per) - per, per)
                 compared = np.flatnonzero(last - first >= least_words)
                 x, y, row = first[compared], last[compared], row[compared]
-                half = (y - x) // 2
-                # lines within one edit share the first or the last half - 1 or half words
-                ends = [h for k in (half - 1, half) for h in (mixed(s.spans(x, x + k) + k.astype(np.uint64)), mixed(s.spans(y - k, y) - k.astype(np.uint64)))]
+                # of two lines within one edit, the shorter one's first or last half is whole in the other
+                ends = []
+                for size in (y - x, y - x - 1):
+                    half, own = size // 2, size.astype(np.uint64) * np.uint64(2)
+                    ends += [mixed(s.spans(x, x + half) + own), mixed(s.spans(y - size + half, y) + own + np.uint64(1))]
                 named = {"doc_id": b["doc_id"].to_numpy()[row], "key": b["key"].to_numpy()[row], "no": no[compared], "line": s.spans(x, y).view(np.int64)}
                 yield pd.DataFrame(named | {c: h.view(np.int64) for c, h in zip(HALVES, ends, strict=True)})
 
     lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, {', '.join(f'{c} long' for c in HALVES)}"))
     at = F.struct("doc_id", "key", "no")
     distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in HALVES]))
-    halves = distinct.select("line", F.explode(F.array(*HALVES)).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
+    halves = distinct.select("line", F.explode(F.array(*[F.struct(F.col(c).alias("half"), F.lit(c in HALVES[:2]).alias("whole")) for c in HALVES])).alias("h")).select("line", "h.*")
+    # lines that only share a half with a word left out are two words apart
+    shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.max("whole").alias("whole")).where("n > 1 AND whole")
     likely = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct.select("line", "at"), "line")
     wanted = likely.groupBy("at.key").agg(F.collect_list(F.struct("line", "at.no", "at.doc_id")).alias("lines"))
 
