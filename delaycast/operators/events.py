@@ -146,8 +146,8 @@ def stop_state(se: DataFrame, instant: int) -> DataFrame:
     )
 
 
-def previous_stop_delay(se: DataFrame) -> DataFrame:
-    """Delay and scheduled time of the stop at exactly sequence - 1 of the same trip-day."""
+def previous_stop_delay(se: DataFrame, *more: str) -> DataFrame:
+    """Delay and scheduled time of the stop at exactly sequence - 1 of the same trip-day; ``more`` columns are kept."""
     w = Window.partitionBy("service_date", "trip_id").orderBy("stop_sequence")
     prev_seq = F.lag("stop_sequence").over(w)
     prev_delay = F.lag("delay").over(w)
@@ -156,7 +156,7 @@ def previous_stop_delay(se: DataFrame) -> DataFrame:
     return se.select(
         "service_date", "trip_id", "stop_sequence", "delay",
         F.when(ok, prev_delay).alias("prev_delay"),
-        F.when(ok, prev_sched).alias("prev_scheduled_sec"),
+        F.when(ok, prev_sched).alias("prev_scheduled_sec"), *more,
     )
 
 

@@ -12,8 +12,9 @@ feature scaling.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Numeric features a stored model may name; business_day counts as 1 or 0.
@@ -55,6 +56,7 @@ def _stats_aggs(xs: list[Column], y: Column) -> list[Column]:
     k = len(xs)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
     aggs += [F.sum(x).alias(f"sx{i}") for i, x in enumerate(xs)]
+    aggs += [(F.min(x) < F.max(x)).alias(f"varies{i}") for i, x in enumerate(xs)]
     aggs += [F.sum(x * y).alias(f"sxy{i}") for i, x in enumerate(xs)]
     aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i, j in itertools.combinations_with_replacement(range(k), 2)]
     return aggs
@@ -85,10 +87,11 @@ def make_line_solver(k: int):
             cxx = sxx - n * np.outer(mx, mx)
             cxy = sxy - n * mx * my
             cyy = float(r["syy"]) - n * my * my
-            live = np.diag(cxx) > 1e-9 * np.maximum(np.abs(np.diag(sxx)), 1.0)
+            live = np.array([bool(r[f"varies{i}"]) for i in range(k)], dtype=bool) & (np.diag(cxx) > 0)
             beta = np.zeros(k)
             if live.any():
-                beta[live] = np.linalg.lstsq(cxx[np.ix_(live, live)], cxy[live], rcond=None)[0]
+                spread = np.sqrt(np.diag(cxx)[live])  # one scale for all, so that small features count too
+                beta[live] = np.linalg.lstsq(cxx[np.ix_(live, live)] / np.outer(spread, spread), cxy[live] / spread, rcond=None)[0] / spread
             intercept = my - float(beta @ mx)
             sse = cyy - 2 * float(beta @ cxy) + float(beta @ cxx @ beta)
             out.append({
@@ -118,8 +121,8 @@ def linear_fit(rows: DataFrame, features: list[str]) -> DataFrame:
     return fit_by_line(clean, xs, F.col("label").cast("double"))
 
 
-def polynomial_fit(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Per-line least squares on standardised features and all their degree-two products."""
+def _polynomial(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Per-line fit on standardised features and all their degree-two products, with the features' moments."""
     clean = rows.where(F.col("label").isNotNull())
     for f in features:
         clean = clean.where(F.col(f).isNotNull())
@@ -130,15 +133,83 @@ def polynomial_fit(rows: DataFrame, features: list[str]) -> DataFrame:
         *[F.avg(f"_f{i}").alias(f"_m{i}") for i in range(k)],
         *[F.stddev_pop(f"_f{i}").alias(f"_s{i}") for i in range(k)],
     )
-    z = base.join(F.broadcast(moments), "line").select(
+    z = base.join(moments, "line").select(
         "line", "_y",
         *[F.when(F.col(f"_s{i}") > 0, (F.col(f"_f{i}") - F.col(f"_m{i}")) / F.col(f"_s{i}")).otherwise(F.lit(0.0)).alias(f"_z{i}")
           for i in range(k)],
     )
     zs = [F.col(f"_z{i}") for i in range(k)]
     terms = zs + [zs[i] * zs[j] for i, j in itertools.combinations_with_replacement(range(k), 2)]
-    fit = fit_by_line(z, terms, F.col("_y"))
-    return fit.select("line", "n_rows", F.lit(1 + len(terms)).cast("int").alias("n_terms"), "mse")
+    return fit_by_line(z, terms, F.col("_y")).join(moments, "line")
+
+
+def polynomial_fit(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Per-line least squares on standardised features and all their degree-two products."""
+    n_terms = 1 + len(features) + len(features) * (len(features) + 1) // 2
+    return _polynomial(rows, features).select("line", "n_rows", F.lit(n_terms).cast("int").alias("n_terms"), "mse")
+
+
+def polynomial_model(rows: DataFrame, features: list[str]) -> DataFrame:
+    """The polynomial fit as a model on plain features: (line, n_rows, features, coefficients, intercept).
+
+    The standardisation is multiplied out, so that the model needs nothing but
+    its coefficients; a product of two features is named ``a*b``.
+    """
+    k = len(features)
+    fitted = [F.get("coefficients", F.lit(i)) for i in range(k + k * (k + 1) // 2)]
+    scale = [F.when(F.col(f"_s{i}") > 0, 1 / F.col(f"_s{i}")).otherwise(F.lit(0.0)) for i in range(k)]
+    shift = [-F.col(f"_m{i}") * scale[i] for i in range(k)]
+    intercept, plain = F.col("intercept"), [fitted[i] * scale[i] for i in range(k)]
+    for i in range(k):
+        intercept = intercept + fitted[i] * shift[i]
+    names, products = list(features), []
+    for c, (i, j) in zip(fitted[k:], itertools.combinations_with_replacement(range(k), 2), strict=True):
+        intercept = intercept + c * shift[i] * shift[j]
+        plain[i] = plain[i] + c * scale[i] * shift[j]
+        plain[j] = plain[j] + c * shift[i] * scale[j]
+        products.append(c * scale[i] * scale[j])
+        names.append(f"{features[i]}*{features[j]}")
+    return _polynomial(rows, features).select(
+        "line", "n_rows", F.array(*map(F.lit, names)).alias("features"), F.array(*plain, *products).alias("coefficients"), intercept.alias("intercept")
+    )
+
+
+#: Kinds of model that compete for a line, in the order that settles ties.
+CANDIDATES = ("linear", "polynomial", "label_threshold", "last_delay_threshold")
+
+
+def compare_candidates(rows: DataFrame, features: list[str], threshold: int = 600, seed: int = 42) -> DataFrame:
+    """Per line, each kind of model fitted on the training side and scored on all test rows.
+
+    Threshold models only learn from rows whose label, or last observed delay,
+    reaches ``threshold``.  ``chosen`` marks the line's smallest mean absolute
+    error; a kind without training rows has no model and no error.
+    """
+    sides = assign_sides(rows, seed)
+    train, test = sides.where("side = 'train'"), sides.where("side = 'test'")
+    names = F.array(*map(F.lit, features))
+
+    def linear(part: DataFrame) -> DataFrame:
+        return linear_fit(part, features).select("line", "n_rows", names.alias("features"), "coefficients", "intercept")
+
+    fits = [linear(train), polynomial_model(train, features), linear(train.where(F.col("label") >= threshold)),
+            linear(train.where(F.col("last_observed_delay") >= threshold))]
+    models = reduce(DataFrame.unionByName, [f.withColumn("rank", F.lit(i)) for i, f in enumerate(fits)]).withColumnRenamed("n_rows", "n_train").checkpoint()
+    error = F.abs(F.col("label") - predict_column([f for f in NUMERIC_FEATURES if f in rows.columns]))
+    scores = test.join(models, "line").groupBy("line", "rank").agg(
+        F.avg(error).alias("mae"), F.avg(F.when(F.col("label") >= threshold, error)).alias("late_mae")
+    )
+    lines = sides.groupBy("line").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("side") == "test").alias("n_test"),
+        F.avg(F.when(F.col("side") == "test", F.abs(F.col("label") - F.col("naive_pred")))).alias("naive_mae"),
+        F.min("service_date").alias("first_day"), F.max("service_date").alias("last_day"),
+    )
+    each = lines.select("*", F.posexplode(F.array(*map(F.lit, CANDIDATES))).alias("rank", "candidate"))
+    scored = each.join(models, ["line", "rank"], "left").join(scores, ["line", "rank"], "left")
+    best = F.row_number().over(Window.partitionBy("line").orderBy(F.col("mae").asc_nulls_last(), "rank"))
+    return scored.withColumn("n_train", F.coalesce("n_train", F.lit(0)).cast("bigint")).withColumn(
+        "chosen", (best == 1) & F.col("mae").isNotNull()
+    )
 
 
 def latest_models(predictors: DataFrame, library_version: str | None = None) -> DataFrame:
@@ -150,9 +221,17 @@ def latest_models(predictors: DataFrame, library_version: str | None = None) ->
 
 
 def predict_column(available: list[str]) -> Column:
-    """intercept + sum(coefficients[i] * value of features[i]); null if any named feature is null or unknown."""
+    """intercept + sum(coefficients[i] * value of features[i]); null if any named feature is null or unknown.
+
+    ``a*b`` names the product of two features.
+    """
     fmap = F.create_map(*itertools.chain.from_iterable((F.lit(f), feature_value(f)) for f in available))
-    terms = F.zip_with("features", "coefficients", lambda f, c: c * F.try_element_at(fmap, f))
+
+    def value(name: Column) -> Column:
+        factors = F.aggregate(F.split(name, "[*]"), F.lit(1.0), lambda product, f: product * F.try_element_at(fmap, f))
+        return F.when(F.contains(name, F.lit("*")), factors).otherwise(F.try_element_at(fmap, name))
+
+    terms = F.zip_with("features", "coefficients", lambda f, c: c * value(f))
     return F.aggregate(terms, F.col("intercept"), lambda acc, t: acc + t)
 
 

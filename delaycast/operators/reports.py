@@ -10,7 +10,7 @@ values collected on the driver and never joins of all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.functions import servicetime as st
@@ -38,6 +38,35 @@ def realtime_coverage(se: DataFrame) -> DataFrame:
     )
 
 
+def missing_observations(se: DataFrame, final: DataFrame) -> DataFrame:
+    """Why stop events have no observation, counted per day and line.
+
+    The first cause that holds counts: ``trip`` (no stop of the trip was
+    observed that day), ``station`` (no departure of the station is known that
+    day), ``before``, ``after`` or ``gap`` (where the stop lies among the trip's
+    observed ones).  ``share`` is the part of all the line's stop events.
+    """
+    trip = Window.partitionBy("service_date", "trip_id")
+    seen = F.when(F.col("observed_sec").isNotNull(), F.col("stop_sequence"))
+    stations = final.select("service_date", "station_id").distinct().withColumn("_heard", F.lit(True))
+    placed = se.select(
+        "service_date", "line", "trip_id", "station_id", "stop_sequence", "observed_sec",
+        F.min(seen).over(trip).alias("_first"), F.max(seen).over(trip).alias("_last"),
+    ).join(stations, ["service_date", "station_id"], "left")
+    cause = (
+        F.when(F.col("observed_sec").isNotNull(), F.lit(None))
+        .when(F.col("_first").isNull(), "trip").when(F.col("_heard").isNull(), "station")
+        .when(F.col("stop_sequence") < F.col("_first"), "before").when(F.col("stop_sequence") > F.col("_last"), "after").otherwise("gap")
+    )
+    # trips first, so that distinct trips are plain counts
+    per_trip = placed.groupBy("service_date", "line", cause.alias("cause"), "trip_id").agg(F.count(F.lit(1)).alias("n"))
+    per_cause = per_trip.groupBy("service_date", "line", "cause").agg(F.sum("n").alias("n_missing"), F.count(F.lit(1)).alias("n_trips"))
+    everything = F.sum("n_missing").over(Window.partitionBy("service_date", "line"))
+    return per_cause.withColumn("share", F.col("n_missing") / everything).where("cause IS NOT NULL").select(
+        "service_date", "line", "cause", "n_missing", "n_trips", "share"
+    )
+
+
 def station_hourly_stops(se: DataFrame) -> DataFrame:
     """Scheduled stops per station, service day and hour of scheduled time (24-27 kept)."""
     return (

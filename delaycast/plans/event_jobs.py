@@ -245,6 +245,29 @@ FROM lv GROUP BY service_date, level, value
 """
 
 
+def missing_observations(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Why scheduled stops found no observation, per service day, line and cause."""
+    inp = Inputs(spark, root)
+    days = inp.days(start, end)
+    return reports.missing_observations(inp.stop_events(days), inp.final_for(days))
+
+
+MISSING_OBSERVATIONS_SQL = ALL_STOP_EVENTS + """,
+m AS (
+  SELECT *, min(stop_sequence) FILTER (WHERE observed_sec IS NOT NULL) OVER (PARTITION BY service_date, trip_id) AS lo,
+         max(stop_sequence) FILTER (WHERE observed_sec IS NOT NULL) OVER (PARTITION BY service_date, trip_id) AS hi
+  FROM se),
+c AS (
+  SELECT *, CASE WHEN lo IS NULL THEN 'trip'
+                 WHEN NOT EXISTS (SELECT 1 FROM final f WHERE f.station_id = m.station_id AND f.service_date = m.service_date) THEN 'station'
+                 WHEN stop_sequence < lo THEN 'before' WHEN stop_sequence > hi THEN 'after' ELSE 'gap' END AS cause
+  FROM m WHERE observed_sec IS NULL),
+a AS (SELECT service_date, line, count(*) AS n FROM se GROUP BY ALL)
+SELECT c.service_date, c.line, c.cause, count(*) AS n_missing, count(DISTINCT trip_id) AS n_trips, count(*) / any_value(a.n) AS share
+FROM c JOIN a ON a.service_date = c.service_date AND a.line IS NOT DISTINCT FROM c.line GROUP BY c.service_date, c.line, c.cause
+"""
+
+
 def station_hourly_stops(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Scheduled stops per station, service day and hour of scheduled time."""
     inp = Inputs(spark, root)

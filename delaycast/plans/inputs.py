@@ -9,7 +9,6 @@ the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators import events
 from delaycast.operators.schedule import DaySelection
+from delaycast.plans.ingest_jobs import read_departures
 from delaycast.sources import departures
 from delaycast.sources.gtfs import Timetable
 from delaycast.session import ensure_checkpoint_dir
@@ -26,9 +26,12 @@ DEFAULT_INSTANT = 8 * 3600
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables of a folder; ``departures`` names the folder of a kept departures table to use instead of the write log."""
+
+    def __init__(self, spark: SparkSession, root: str, departures: str | None = None):
         self.spark = spark
         self.root = root
+        self.departures = departures
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -43,10 +46,14 @@ class Inputs:
 
     @cached_property
     def final(self) -> DataFrame:
+        if self.departures is not None:
+            return read_departures(self.spark, self.departures)
         return departures.final_departures(self.log)
 
     def all_days(self) -> DataFrame:
-        # Only one column is needed, so read the stored log directly (no spreading).
+        if self.departures is not None:
+            span = self.final.agg(F.min("service_date").alias("lo"), F.max("service_date").alias("hi")).where("lo IS NOT NULL")
+            return span.select(F.explode(F.sequence("lo", "hi")).alias("service_date"))
         raw = self.spark.read.schema(SCHEMAS["departure_log"]).parquet(table_path(self.root, "departure_log"))
         return departures.log_day_span(raw.select("expected_passage_day"))
 
@@ -66,21 +73,10 @@ class Inputs:
         return (day, day)
 
     def final_for(self, days: DaySelection) -> DataFrame:
-        """Final departures, scanning only the log rows an explicit day range can need.
-
-        A key's service day is fixed by its ``day_train_num`` prefix, and its
-        forecasts stay within a day of it, so the scan keeps keys of the range
-        plus one day on each side (a filter Parquet row-group statistics can
-        use); the choice of the final write per key is unchanged.
-        """
-        if not isinstance(days, tuple):
+        """Final departures; of a stored departures table, only the partitions of an explicit day range."""
+        if self.departures is None or not isinstance(days, tuple):
             return self.final
-        lo = dt.date.fromisoformat(days[0]) - dt.timedelta(days=1)
-        hi = dt.date.fromisoformat(days[1]) + dt.timedelta(days=2)
-        log = self.log.where(
-            (F.col("day_train_num") >= lo.strftime("%Y%m%d")) & (F.col("day_train_num") < hi.strftime("%Y%m%d"))
-        )
-        return departures.final_departures(log)
+        return self.final.where(F.col("service_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
 
     def stop_events(self, days: DaySelection, weekday_flags: bool = True, reused: bool = False) -> DataFrame:
         """Stop events of the days; ``reused=True`` when the caller reads them several times.

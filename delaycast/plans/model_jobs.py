@@ -17,12 +17,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.operators import live, models, snapshots
+from delaycast.functions import servicetime as st
+from delaycast.operators import delay_chain, live, models, snapshots
 from delaycast.operators.schedule import restrict_days
 from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.snapshot_jobs import feature_rows_sql
 from delaycast.plans.sql_common import ALL_STOP_EVENTS
-from delaycast.session import scratch_path
+from delaycast.session import ensure_checkpoint_dir, scratch_path
 from delaycast.sources import store
 
 T = DEFAULT_INSTANT
@@ -83,10 +84,19 @@ SELECT *, 30 AS tempo FROM fm
 """
 
 
-def _training_rows(spark, root, start, end, tempo=30, as_of=None) -> DataFrame:
+def _training_rows(spark: SparkSession, root: str, start: str | None, end: str | None, tempo: int = 30,
+                   as_of: str | None = None, training_set: str | None = None) -> DataFrame:
+    """Rows of a stored training set (the ``out_path`` of ``training_set_build``), or else of one built now."""
+    if training_set is not None:
+        return read_training_set(spark, os.path.join(training_set, "feature_matrix"), tempo, start, end)
     return training_set_build(spark, root, start, end, tempo, as_of)
 
 
+def _predictors(inp: Inputs, registry_path: str | None) -> DataFrame:
+    """The models that training jobs registered, or else those of the data folder."""
+    return inp.table("predictors") if registry_path is None else inp.spark.read.parquet(registry_path)
+
+
 def latest_model(spark: SparkSession, root: str, library_version: str | None = None) -> DataFrame:
     """The newest stored delay model of each line, optionally of one library version."""
     preds = Inputs(spark, root).table("predictors")
@@ -107,11 +117,11 @@ SELECT line, model_id, created_ts, features, coefficients, intercept, library_ve
 
 
 def predict_delay(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                  instant: int = DEFAULT_INSTANT, as_of: str | None = None) -> DataFrame:
+                  instant: int = DEFAULT_INSTANT, as_of: str | None = None, registry_path: str | None = None) -> DataFrame:
     """Feature-matrix rows scored with the latest stored model of each row's line."""
     inp = Inputs(spark, root)
     rows = snapshots.feature_rows(inp.stop_events(inp.days(start, end), reused=True), instant, instant, 1, as_of=as_of)
-    scored = models.apply_latest_model(rows, inp.table("predictors"))
+    scored = models.apply_latest_model(rows, _predictors(inp, registry_path))
     return scored.select("service_date", "snapshot_sec", "trip_id", "stop_sequence", "line", "model_id", "predicted_delay")
 
 
@@ -151,50 +161,51 @@ SELECT service_date, snapshot_sec, trip_id, stop_sequence, line, model_id, predi
 
 
 def linear_fit(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-               features: list[str] | None = None) -> DataFrame:
+               features: list[str] | None = None, tempo: int = 30,
+               as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """Per line, least squares of label on the features over all kept training rows (no split)."""
-    rows = models.training_filter(_training_rows(spark, root, start, end))
+    rows = models.training_filter(_training_rows(spark, root, start, end, tempo, as_of, training_set))
     return models.linear_fit(rows, list(features or DEFAULT_FEATURES))
 
 
 def polynomial_fit(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                   features: list[str] | None = None) -> DataFrame:
+                   features: list[str] | None = None, tempo: int = 30,
+                   as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """Per line, least squares on standardised features and all degree-two products; reports the error."""
-    rows = models.training_filter(_training_rows(spark, root, start, end))
+    rows = models.training_filter(_training_rows(spark, root, start, end, tempo, as_of, training_set))
     return models.polynomial_fit(rows, list(features or DEFAULT_FEATURES))
 
 
 def threshold_fit_rows(rows: DataFrame, features: list[str], delay_threshold: int | None = None,
                        last_delay_threshold: int | None = None) -> DataFrame:
-    """Linear fit on rows whose label (or last observed delay) reaches a threshold; exactly one is given."""
-    if (delay_threshold is None) == (last_delay_threshold is None):
-        raise ValueError("give exactly one of delay_threshold and last_delay_threshold")
+    """Linear fit on rows whose label, or last observed delay, reaches a threshold; on all rows without one."""
+    if delay_threshold is not None and last_delay_threshold is not None:
+        raise ValueError("give only one of delay_threshold and last_delay_threshold")
+    on, threshold = None, None
     if delay_threshold is not None:
-        on, th, col = "label", delay_threshold, "label"
-    else:
-        on, th, col = "last_delay", last_delay_threshold, "last_observed_delay"
-    fit = models.linear_fit(rows.where(F.col(col) >= th), features)
-    return fit.select(
-        "line", F.lit(on).alias("threshold_on"), F.lit(th).cast("bigint").alias("threshold"),
+        on, threshold, rows = "label", delay_threshold, rows.where(F.col("label") >= delay_threshold)
+    elif last_delay_threshold is not None:
+        on, threshold, rows = "last_delay", last_delay_threshold, rows.where(F.col("last_observed_delay") >= last_delay_threshold)
+    return models.linear_fit(rows, features).select(
+        "line", F.lit(on).cast("string").alias("threshold_on"), F.lit(threshold).cast("bigint").alias("threshold"),
         "n_rows", "coefficients", "intercept", "mse",
     )
 
 
 def threshold_fit(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                  on: str = "label", threshold: int = 120, features: list[str] | None = None) -> DataFrame:
-    """Per-line linear models fitted only on rows whose label (``on='label'``) or last delay reaches a threshold."""
-    rows = models.training_filter(_training_rows(spark, root, start, end))
-    if on == "label":
-        return threshold_fit_rows(rows, list(features or DEFAULT_FEATURES), delay_threshold=threshold)
-    if on == "last_delay":
-        return threshold_fit_rows(rows, list(features or DEFAULT_FEATURES), last_delay_threshold=threshold)
-    raise ValueError("on must be 'label' or 'last_delay'")
+                  delay_threshold: int | None = None, last_delay_threshold: int | None = None,
+                  features: list[str] | None = None, tempo: int = 30, as_of: str | None = None,
+                  training_set: str | None = None) -> DataFrame:
+    """Per-line linear models fitted only on rows whose label, or whose last observed delay, reaches a threshold."""
+    rows = models.training_filter(_training_rows(spark, root, start, end, tempo, as_of, training_set))
+    return threshold_fit_rows(rows, list(features or DEFAULT_FEATURES), delay_threshold, last_delay_threshold)
 
 
 def train_test_split(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                     seed: int = 42, split_by: str = "row") -> DataFrame:
+                     seed: int = 42, split_by: str = "row", tempo: int = 30,
+                     as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """Each training-set row's side ('train' 70% or 'test' 30%), by row or by trip."""
-    rows = _training_rows(spark, root, start, end)
+    rows = _training_rows(spark, root, start, end, tempo, as_of, training_set)
     return models.assign_sides(rows, seed, split_by).select(
         "service_date", "snapshot_sec", "trip_id", "stop_sequence", "side"
     )
@@ -239,40 +250,76 @@ def model_training(spark: SparkSession, root: str, start: str | None = None, end
             "coefficients", "intercept", "mae", "naive_mae", "first_day", "last_day",
         )
     )
+    result = result.withColumns({
+        "features": F.array(*[F.lit(f) for f in feats]), "steps": F.array(F.lit("regressor")), "delay_threshold": F.lit(None).cast("int"),
+    })
+    result = register_models(spark, result, created, library_version, registry_path, models_path)
+    return result.select("line", "n_rows", "n_train", "coefficients", "intercept", "mae", "naive_mae")
+
+
+def register_models(spark: SparkSession, result: DataFrame, created: str, library_version: str,
+                    registry_path: str | None = None, models_path: str | None = None) -> DataFrame:
+    """Save each line's model in a folder of this run, append a registry row for it, and return ``result`` as stored.
+
+    Rows without coefficients, or not ``chosen`` where that column exists, are results but no models.
+    """
     run = uuid.uuid4().hex[:12]
     run_path = scratch_path(spark, "model_run")
     result.write.parquet(run_path)
     result = spark.read.schema(result.schema).parquet(run_path)
     reg = registry_path or scratch_path(spark, "model_registry")
     mdl = models_path or scratch_path(spark, "models")
-    created_ts = F.lit(created).cast("timestamp_ntz")
-    registry_rows = result.select(
+    fitted = result.where(F.col("coefficients").isNotNull() & (F.col("chosen") if "chosen" in result.columns else F.lit(True))).select(
         F.abs(F.xxhash64(F.lit(created), "line")).alias("model_id"),
-        created_ts.alias("created_ts"),
+        F.lit(created).cast("timestamp_ntz").alias("created_ts"),
         "line",
         F.col("first_day").cast("string").alias("training_start"),
         F.col("last_day").cast("string").alias("training_end"),
-        F.array(*[F.lit(f) for f in feats]).alias("features"),
-        "coefficients", "intercept",
-        F.array(F.lit("regressor")).alias("steps"),
+        "features", "coefficients", "intercept", "steps",
         F.lit(library_version).alias("library_version"),
-        F.lit(None).cast("int").alias("delay_threshold"),
+        "delay_threshold",
         F.concat(F.lit(f"{mdl.rstrip('/')}/run={run}/line="), F.col("line")).alias("model_path"),
         F.to_json(F.struct("mae", "naive_mae")).alias("scores"),
         "n_rows", "n_train", "mae", "naive_mae",
     )
-    fitted = registry_rows.where(F.col("coefficients").isNotNull())
     fitted.select("line", "model_id", "features", "coefficients", "intercept").write.partitionBy("line").parquet(
         os.path.join(mdl, f"run={run}")
     )
     fitted.write.mode("append").parquet(reg)
-    return result.select("line", "n_rows", "n_train", "coefficients", "intercept", "mae", "naive_mae")
+    return result
+
+
+def model_selection(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+                    threshold: int = 600, features: list[str] | None = None, seed: int = 42, tempo: int = 30,
+                    as_of: str | None = None, training_set: str | None = None, registry_path: str | None = None,
+                    models_path: str | None = None, run_ts: str | None = None) -> DataFrame:
+    """Fit plain, polynomial and threshold models per line, compare them on unseen rows and register the best."""
+    ensure_checkpoint_dir(spark)
+    rows = models.training_filter(_training_rows(spark, root, start, end, tempo, as_of, training_set))
+    compared = models.compare_candidates(rows, list(features or DEFAULT_FEATURES), threshold, seed)
+    has_threshold = F.col("candidate").endswith("threshold")
+    compared = compared.drop("rank").withColumns({
+        "steps": F.array("candidate"), "delay_threshold": F.when(has_threshold, F.lit(threshold)).cast("int"),
+    })
+    created = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
+    return register_models(spark, compared, created, "spark-ols-1", registry_path, models_path).select(
+        "line", "candidate", "n_rows", "n_train", "n_test", "mae", "late_mae", "naive_mae", "chosen"
+    )
+
+
+def recursive_prediction(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+                         tempo: int = 30) -> DataFrame:
+    """Training rows with the delay that a stop-to-stop model carries forward from the last observed stop."""
+    inp = Inputs(spark, root)
+    se = inp.stop_events(inp.days(start, end), reused=True)
+    return delay_chain.recursive_prediction(se, build_training_set(se, tempo))
 
 
-def model_scores(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def model_scores(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, tempo: int = 30,
+                 as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """Each line's latest stored model and the naive forecast scored overall and around its threshold."""
     inp = Inputs(spark, root)
-    rows = models.training_filter(_training_rows(spark, root, start, end))
+    rows = models.training_filter(_training_rows(spark, root, start, end, tempo, as_of, training_set))
     return models.model_scores(rows, inp.table("predictors"))
 
 
@@ -295,10 +342,11 @@ FROM seg GROUP BY line, segment
 """
 
 
-def error_breakdown(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def error_breakdown(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, tempo: int = 30,
+                    as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """The stored models' absolute errors by horizon, label, last delay, rolling count, mission, line."""
     inp = Inputs(spark, root)
-    scored = models.apply_latest_model(_training_rows(spark, root, start, end), inp.table("predictors"))
+    scored = models.apply_latest_model(_training_rows(spark, root, start, end, tempo, as_of, training_set), inp.table("predictors"))
     return models.error_breakdown(scored)
 
 
@@ -320,10 +368,10 @@ FROM lv GROUP BY level, value1, value2
 """
 
 
-def naive_error_breakdown(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                          tempo: int = 30) -> DataFrame:
+def naive_error_breakdown(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, tempo: int = 30,
+                          as_of: str | None = None, training_set: str | None = None) -> DataFrame:
     """Naive-forecast errors by stop, horizon, mission, line and overall over a training set."""
-    return models.naive_error_breakdown(_training_rows(spark, root, start, end, tempo))
+    return models.naive_error_breakdown(_training_rows(spark, root, start, end, tempo, as_of, training_set))
 
 
 NAIVE_ERROR_BREAKDOWN_SQL = ALL_STOP_EVENTS + "," + feature_rows_sql(
@@ -377,3 +425,44 @@ SELECT service_date, trip_id, stop_sequence, stop_id, line, scheduled_sec, obser
        rolling_trips, business_day, model_id, CASE WHEN to_predict THEN predicted_delay END AS predicted_delay
 FROM scored
 """
+
+
+def predict_trip(spark: SparkSession, root: str, day: str | None = None, instant: int = DEFAULT_INSTANT,
+                 trip_id: str | None = None, departures_path: str | None = None,
+                 registry_path: str | None = None) -> DataFrame:
+    """When a running trip reaches its remaining stops: by timetable, by board and by the line's model.
+
+    Without ``trip_id`` the trip with the most predicted stops answers.
+    ``departures_path`` names a kept departures table, ``registry_path`` a
+    registry of trained models; without them the data folder's tables are used.
+    """
+    inp = Inputs(spark, root, departures_path)
+    se = inp.stop_events(inp.day(day), reused=True)
+    rows = live.trip_predictions(se, _predictors(inp, registry_path), instant).where("to_predict")
+    if trip_id is None:
+        rows = rows.checkpoint()
+        most = rows.groupBy("trip_id").agg(F.count("predicted_delay").alias("n")).orderBy(F.desc("n"), "trip_id").limit(1)
+        rows = rows.join(most.select("trip_id"), "trip_id", "left_semi")
+    else:
+        rows = rows.where(F.col("trip_id") == trip_id)
+    names = inp.timetable.stops.select("stop_id", "stop_name")
+    scheduled = st.service_timestamp("service_date", "scheduled_sec")
+    return rows.join(names, "stop_id", "left").select(
+        "service_date", "trip_id", "stop_sequence", "stop_name", scheduled.alias("scheduled_ts"),
+        st.service_timestamp("service_date", "observed_sec").alias("board_ts"), "predicted_delay",
+        F.timestamp_add("SECOND", F.round("predicted_delay").cast("int"), scheduled).alias("predicted_ts"),
+    )
+
+
+PREDICT_TRIP_SQL = f"""
+WITH p AS ({TRIP_PREDICTIONS_SQL}),
+d AS (SELECT * FROM p WHERE to_predict AND service_date = (
+  SELECT min(CAST(try_strptime(trim(expected_passage_day), '%Y%m%d') AS DATE)) FROM departure_log)),
+t AS (SELECT trip_id FROM d GROUP BY trip_id ORDER BY count(predicted_delay) DESC, trip_id LIMIT 1),
+s AS (SELECT stop_id, arg_max(stop_name, feed_date) AS stop_name FROM gtfs_stops GROUP BY stop_id)
+SELECT d.service_date, d.trip_id, d.stop_sequence, s.stop_name,
+       CAST(d.service_date AS TIMESTAMP) + to_seconds(d.scheduled_sec) AS scheduled_ts,
+       CAST(d.service_date AS TIMESTAMP) + to_seconds(d.observed_sec) AS board_ts, d.predicted_delay,
+       CAST(d.service_date AS TIMESTAMP) + to_seconds(d.scheduled_sec + CAST(round(d.predicted_delay) AS BIGINT)) AS predicted_ts
+FROM d JOIN t USING (trip_id) LEFT JOIN s ON s.stop_id = d.stop_id
+"""
