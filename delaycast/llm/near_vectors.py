@@ -3,9 +3,9 @@
 A first neighbour graph comes from sorting the vectors by random hyperplane
 codes and comparing neighbours in that order.  Rounds of neighbours of
 neighbours refine it.  A vector whose neighbour list is full of links is
-saturated: its list grows to everything it is connected to, which is compared
-in blocks.  An audit of sampled vectors against all others measures the recall;
-if it is too low, more codes are added.
+saturated: its list grows to everything it is connected to and to the groups
+close to that, which are compared in blocks.  An audit of sampled vectors
+against all others measures the recall; if it is too low, more codes are added.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ def matrix(packed: list[bytes]) -> np.ndarray:
     return out
 
 
-def coded_neighbours(units: DataFrame, codes: range, k: int, floor: float) -> DataFrame:
-    """Up to k close vectors of each vector among those next to it in each code's order."""
+def coded(units: DataFrame, codes: range) -> DataFrame:
+    """The vectors (id, unit, own) once for each code, with the code."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -68,21 +68,25 @@ def coded_neighbours(units: DataFrame, codes: range, k: int, floor: float) -> Da
                     bits = matrix(list(rows["unit"])) @ planes > 0
                     yield rows.assign(table=c, code=bits @ (1 << np.arange(CODE_BITS)[::-1]))
 
+    return units.select("id", "unit", "own").mapInPandas(code, "id long, unit binary, own long, table int, code long")
+
+
+def coded_neighbours(vectors: DataFrame, k: int, floor: float) -> DataFrame:
+    """Up to k close vectors of another ``own`` for each vector, among those next to it in each code's order; a and b are their ``own``."""
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for a in range(0, len(b), CHUNK):
                 part = b.iloc[a : a + CHUNK]
-                m, ids, table = matrix(list(part["unit"])), part["id"].to_numpy(), part["table"].to_numpy()
-                near = np.where(table[:, None] == table[None, :], m @ m.T, -1)
-                np.fill_diagonal(near, -1)
+                m, own, table = matrix(list(part["unit"])), part["own"].to_numpy(), part["table"].to_numpy()
+                near = np.where((table[:, None] == table[None, :]) & (own[:, None] != own[None, :]), m @ m.T, -1)
                 best = np.argsort(-near, 1)[:, :k]
-                i, j = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+                i, j = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
                 close = near[i, j] >= floor
-                yield pd.DataFrame({"a": ids[i[close]], "b": ids[j[close]], "near": near[i, j][close]})
+                yield pd.DataFrame({"a": own[i[close]], "b": own[j[close]], "near": near[i, j][close]})
 
-    coded = units.mapInPandas(code, "id long, unit binary, table int, code long")
     order = ["table", "code", F.xxhash64("id", "table")]
-    return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long, near double")
+    return vectors.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long, near double")
 
 
 def best_of(edges: DataFrame, k: int) -> DataFrame:
@@ -106,6 +110,31 @@ def neighbours_of_neighbours(graph: DataFrame, units: DataFrame, floor: float) -
     return with_x.join(units.select(F.col("id").alias("b"), F.col("unit").alias("y")), "b").mapInPandas(run, "a long, b long, near double")
 
 
+def with_close_groups(connected: DataFrame, units: DataFrame, codes: range, k: int, floor: float, depth: int) -> DataFrame:
+    """``connected`` (id, component) with components joined that may have links between them.
+
+    A link is missing from both ends' lists only if each end has k closer ones,
+    so only components of more than k vectors can miss each other.  Their own
+    copies crowd out the others; here a component has one vector, another one for
+    each code, among those that agree in the first ``depth`` bits.  New codes
+    follow until none brings two components together.
+    """
+    sizes = stored(connected.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > k).select("component"))
+    crowded = stored(connected.join(sizes, "component").join(units, "id").select("id", "unit", F.col("component").alias("own")))
+    while not crowded.isEmpty():
+        first = F.min_by(F.struct("id", "unit", "code"), F.xxhash64("id", "table")).alias("first")
+        thinned = coded(crowded, codes).groupBy("table", "own", F.shiftright("code", CODE_BITS - depth)).agg(first).select("table", "own", "first.*")
+        found = stored(coded_neighbours(thinned, k, floor).select("a", "b").distinct())
+        if found.isEmpty():
+            break
+        merged = stored(components(found).select(F.col("id").alias("component"), F.col("component").alias("into")))
+        into = F.coalesce("into", "component")
+        connected = stored(connected.join(merged, "component", "left").select("id", into.alias("component")))
+        crowded = stored(crowded.withColumnRenamed("own", "component").join(merged, "component", "left").select("id", "unit", into.alias("own")))
+        codes = range(codes.stop, codes.stop + len(codes))
+    return connected
+
+
 def linked(similarity: float):
     def compare(left: list[bytes], _: list[bytes]) -> np.ndarray:
         m = matrix(left)
@@ -152,18 +181,21 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, k: int = 8, rec
     codes = range(int(np.ceil(np.log(1 - recall) / np.log(1 - together))))
     edges = None
     while True:
-        new = coded_neighbours(units, codes, k, floor)
+        new = coded_neighbours(coded(units.withColumn("own", F.col("id")), codes), k, floor)
         graph = best_of(new if edges is None else edges.unionByName(new), k)
         edges = graph
         for _ in range(rounds):
             edges = stored(edges.unionByName(neighbours_of_neighbours(graph, units, floor)))
             graph = best_of(edges, k)
-        connected = components(edges.where(F.col("near") >= similarity))
-        members = connected.join(units, "id").select(F.col("component").alias("group"), "id", F.col("unit").alias("payload"))
-        links = stored(links_within(members, linked(similarity)).groupBy("id").agg(F.sum("links").alias("n_links")))
+        connected = stored(components(edges.where(F.col("near") >= similarity)))
+        groups = with_close_groups(connected, units, codes, k, floor, int(np.ceil(depth)))
+        members = groups.join(units, "id").select(F.col("component").alias("group"), "id", F.col("unit").alias("payload"))
+        found = stored(links_within(members, linked(similarity)))
+        links = stored(found.groupBy("id").agg(F.sum("links").alias("n_links")))
         if recall_of(links, units, similarity) >= recall or codes.stop > 1000:
             break
         codes = range(codes.stop, 3 * codes.stop)
+    connected = stored(components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))))
     rows = vectors.select("vec_id", F.xxhash64("vec_id", "embedding").alias("id")).join(links, "id", "left").join(connected, "id", "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "id")))
     # stored, so that Spark can split the rows of a very large component in the join

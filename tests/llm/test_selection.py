@@ -78,3 +78,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links <= close[i].sum() - 1 for i in range(len(v)))
     assert all((got[1000 + i].n_links, got[1000 + i].component_id, got[1000 + i].kept) == (0, 1000 + i, True) for i in range(len(odd)))
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_groups_of_close_copies_are_linked_to_each_other(spark):
+    rng = np.random.default_rng(6)
+    a, b, far = np.linalg.qr(rng.standard_normal((32, 3)))[0].T
+    centres = [a, 0.95 * a + (1 - 0.95**2) ** 0.5 * b, far]
+    v = np.concatenate([c + 0.002 * rng.standard_normal((20, 32)) for c in centres])
+    rows = [(i, x.tolist()) for i, x in enumerate(v)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {i: (39, 0) if i < 40 else (19, 40) for i in range(60)}
