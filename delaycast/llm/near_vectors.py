@@ -5,7 +5,8 @@ codes and comparing neighbours in that order.  Rounds of neighbours of
 neighbours refine it.  A vector whose neighbour list is full of links is
 saturated: its list grows to everything it is connected to and to the groups
 close to that, which are compared in blocks.  An audit of sampled vectors
-against all others measures the recall; if it is too low, more codes are added.
+against all others measures the recall; if it is too low, more codes are added,
+until comparing all vectors costs no more.
 """
 
 from __future__ import annotations
@@ -144,7 +145,11 @@ def linked(similarity: float):
 
 
 def recall_of(links: DataFrame, units: DataFrame, similarity: float) -> float:
-    """Share of the links of up to AUDIT vectors, found by comparing them with all, that ``links`` has."""
+    """Share of their links that ``links`` has of up to AUDIT vectors, which are compared with all.
+
+    Every vector counts the same, and the result is that of the worst class of
+    vectors with similarly many links, so that large groups don't hide small ones.
+    """
     asked = units.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDIT).collect()
     if not asked:
         return 1.0
@@ -158,9 +163,10 @@ def recall_of(links: DataFrame, units: DataFrame, similarity: float) -> float:
                 near = (both[: len(m)] @ both[len(m) :].T >= similarity) & (ids[:, None] != part["id"].to_numpy()[None, :])
                 yield pd.DataFrame({"id": ids, "there": near.sum(1)})
 
-    there = units.mapInPandas(run, "id long, there long").groupBy("id").agg(F.sum("there").alias("there"))
-    total, found = there.join(links, "id", "left").agg(F.sum("there"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    return found / total if total else 1.0
+    there = units.mapInPandas(run, "id long, there long").groupBy("id").agg(F.sum("there").alias("there")).where("there > 0")
+    share = there.join(links, "id", "left").select(F.floor(F.log2("there")).alias("class"), (F.coalesce("n_links", F.lit(0)) / F.col("there")).alias("share"))
+    worst = share.groupBy("class").agg(F.avg("share").alias("share")).agg(F.min("share")).first()[0]
+    return 1.0 if worst is None else worst
 
 
 def near_duplicates(vectors: DataFrame, similarity: float = 0.9, k: int = 8, recall: float = 0.97, rounds: int = 2) -> DataFrame:
@@ -176,7 +182,8 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, k: int = 8, rec
     units = stored(unit_vectors(vectors))
     floor = similarity - 0.15
     # a pair at the threshold agrees in a hyperplane's side with this chance, and in enough of them to lie in one chunk
-    depth = max(1.0, np.log2(max(2, units.count()) / CHUNK) + 1)
+    n = units.count()
+    depth = max(1.0, np.log2(max(2, n) / CHUNK) + 1)
     together = (1 - np.arccos(similarity) / np.pi) ** depth
     codes = range(int(np.ceil(np.log(1 - recall) / np.log(1 - together))))
     edges = None
@@ -192,9 +199,13 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, k: int = 8, rec
         members = groups.join(units, "id").select(F.col("component").alias("group"), "id", F.col("unit").alias("payload"))
         found = stored(links_within(members, linked(similarity)))
         links = stored(found.groupBy("id").agg(F.sum("links").alias("n_links")))
-        if recall_of(links, units, similarity) >= recall or codes.stop > 1000:
+        if recall_of(links, units, similarity) >= recall:
             break
         codes = range(codes.stop, 3 * codes.stop)
+        if codes.stop * CHUNK >= n:  # as much work as comparing all vectors
+            found = stored(links_within(units.select(F.lit(0).alias("group"), "id", F.col("unit").alias("payload")), linked(similarity)))
+            links = stored(found.groupBy("id").agg(F.sum("links").alias("n_links")))
+            break
     connected = stored(components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))))
     rows = vectors.select("vec_id", F.xxhash64("vec_id", "embedding").alias("id")).join(links, "id", "left").join(connected, "id", "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "id")))

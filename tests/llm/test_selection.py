@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from delaycast.llm.near_vectors import near_duplicates
+from delaycast.llm.near_vectors import near_duplicates, recall_of, unit_vectors
 from delaycast.llm.ngram_join import join_similar
 from delaycast.llm.quality_model import fit_rules, score
 from delaycast.llm.quality_rules import quality_rules
@@ -88,3 +89,14 @@ def test_groups_of_close_copies_are_linked_to_each_other(spark):
     rows = [(i, x.tolist()) for i, x in enumerate(v)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert got == {i: (39, 0) if i < 40 else (19, 40) for i in range(60)}
+
+
+def test_recall_counts_small_groups(spark):
+    rng = np.random.default_rng(7)
+    group, pairs = np.repeat(rng.standard_normal((1, 32)), 100, 0), np.repeat(rng.standard_normal((10, 32)), 2, 0)
+    units = unit_vectors(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate([*group, *pairs])], "vec_id long, embedding array<double>")).cache()
+    links = units.withColumn("n_links", F.lit(99))
+    first = np.array(group[0] / np.abs(group[0]).max())
+    of_group = links.where(F.col("unit") == (first / np.linalg.norm(first)).tobytes()).select("id", "n_links")
+    assert of_group.count() == 100
+    assert recall_of(of_group, units, 0.9) == 0
