@@ -1,6 +1,7 @@
-"""Remove lines that repeat an earlier line up to one changed word.
+"""Remove lines that repeat an earlier line, longer ones also up to one changed word.
 
-Deletion neighbourhood: a line's variants are the line and what is left when one
+Equal lines are found by their hash, whatever their length.  For the others,
+deletion neighbourhood: a line's variants are the line and what is left when one
 word goes.  Two lines are within one edit exactly if they agree in the variant
 without the same word of equally long lines, or if one line is a variant of the
 other.  Variants are hashed with that position, which settles the distance, and
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from delaycast.llm.common import document_key, stored, whole_text
 from delaycast.llm.fingerprints import IS_SPACE, Sequence, mixed, text_runs, word_codes
 
-#: Lines of fewer words recur by chance and are left alone.
+#: Lines of fewer words are often one word apart by chance; they only go if they equal an earlier line.
 LEAST_WORDS = 8
 #: Hashes of a line's two halves, as it is and as if one word were left out.
 HALVES = ["head", "tail", "head_less", "tail_less"]
@@ -55,8 +56,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """Every document with the numbers of its lines that repeat an earlier one.
 
     Lines are split at \\n and compared by their words; earlier means a smaller
-    doc_id (null first) or a line further up.  A line goes if an earlier line,
-    removed or not, equals it or differs by one word changed, added or left out.
+    doc_id (null first) or a line further up.  A line with a word goes if an
+    earlier line, removed or not, equals it, or if both have ``least_words`` and
+    differ by one word changed, added or left out.
     Gives doc_id, key (see ``document_key``), n_lines and removed (line numbers
     from 0), one row per input row; equal rows get the same numbers.  A null
     text is one empty line.  Needs a checkpoint folder.
@@ -71,20 +73,21 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                 per = np.array([t.count(b"\n") + 1 for t in texts])
                 row = np.repeat(np.arange(at, at + len(texts)), per)
                 no = np.arange(len(row)) - np.repeat(np.cumsum(per) - per, per)
-                compared = np.flatnonzero(last - first >= least_words)
+                compared = np.flatnonzero(last > first)
                 x, y, row = first[compared], last[compared], row[compared]
+                varied = y - x >= least_words
                 # of two lines within one edit, the shorter one's first or last half is whole in the other
                 ends = []
                 for size in (y - x, y - x - 1):
                     half, own = size // 2, size.astype(np.uint64) * np.uint64(2)
                     ends += [mixed(s.spans(x, x + half) + own), mixed(s.spans(y - size + half, y) + own + np.uint64(1))]
-                named = {"doc_id": b["doc_id"].to_numpy()[row], "key": b["key"].to_numpy()[row], "no": no[compared], "line": s.spans(x, y).view(np.int64)}
-                yield pd.DataFrame(named | {c: h.view(np.int64) for c, h in zip(HALVES, ends, strict=True)})
+                named = {"doc_id": b["doc_id"].to_numpy()[row], "key": b["key"].to_numpy()[row], "no": no[compared], "line": s.spans(x, y).view(np.int64), "varied": varied}
+                yield pd.DataFrame(named | {c: np.where(varied, h.view(np.int64), 0) for c, h in zip(HALVES, ends, strict=True)})
 
-    lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, {', '.join(f'{c} long' for c in HALVES)}"))
+    lines = stored(keyed.mapInPandas(scan, f"doc_id {doc_type}, key long, no int, line long, varied boolean, {', '.join(f'{c} long' for c in HALVES)}"))
     at = F.struct("doc_id", "key", "no")
-    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in HALVES]))
-    halves = distinct.select("line", F.explode(F.array(*[F.struct(F.col(c).alias("half"), F.lit(c in HALVES[:2]).alias("whole")) for c in HALVES])).alias("h")).select("line", "h.*")
+    distinct = stored(lines.groupBy("line").agg(F.min(at).alias("at"), F.count("*").alias("n"), F.max("varied").alias("varied"), *[F.min(c).alias(c) for c in HALVES]))
+    halves = distinct.where("varied").select("line", F.explode(F.array(*[F.struct(F.col(c).alias("half"), F.lit(c in HALVES[:2]).alias("whole")) for c in HALVES])).alias("h")).select("line", "h.*")
     # lines that only share a half with a word left out are two words apart
     shared = halves.groupBy("half").agg(F.count("*").alias("n"), F.max("whole").alias("whole")).where("n > 1 AND whole")
     likely = halves.join(shared, "half", "left_semi").select("line").distinct().join(distinct.select("line", "at"), "line")

@@ -65,7 +65,7 @@ def test_lines(corpus):
         (6, "null ids come first of all other ids there", None), (6, "null ids come first of all other ids there", None),
     ]
     got = [(r.doc_id, r.n_lines, r.removed) for r in repeated_lines(corpus(rows)).collect()]
-    want = [(1, 3, []), (2, 2, [0, 1]), (3, 3, [2]), (4, 1, []), (5, 1, []), (None, 1, []), (6, 1, [0]), (6, 1, [0])]
+    want = [(1, 3, [2]), (2, 2, [0, 1]), (3, 3, [2]), (4, 1, []), (5, 1, []), (None, 1, []), (6, 1, [0]), (6, 1, [0])]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
@@ -96,8 +96,8 @@ def test_lines_equal_brute_force(corpus):
         want[i] = []
         for no, line in enumerate(text.split("\n")):
             words = line.split()
-            if len(words) >= 8:
-                if any(within_one_edit(words, s) for s in seen):
+            if words:
+                if any(words == s or min(len(words), len(s)) >= 8 and within_one_edit(words, s) for s in seen):
                     want[i].append(no)
                 seen.append(words)
     assert sum(map(len, want.values())) > 30
