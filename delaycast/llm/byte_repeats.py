@@ -1,10 +1,10 @@
 """Remove every byte string of a given length that occurs more than once.
 
-A depth-limited radix sort of all suffixes, most significant part first:
-suffixes are told apart by their least gram, then by ever longer common parts,
-and never beyond the length that makes a repeat.  A suffix that is alone in its
-group leaves the sort; groups that are still equal at full length are exactly
-the repeated strings.  Neighbouring suffixes move through the passes together.
+Strings are grouped by the hash of their least gram, wherever it stands in them,
+then by hashes of blocks and last of the whole string.  A string that is alone
+in its group is left out of the next pass; those that still share a group at the
+end are the repeated ones.  Neighbouring strings with one least gram move
+through the passes together.
 """
 
 from __future__ import annotations
