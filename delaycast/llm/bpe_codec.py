@@ -106,7 +106,7 @@ class SegmentTreeBpe:
 class Codec:
     def __init__(self, path: str):
         spec = load_spec(path)
-        self.encoder = ChunkEncoder(spec, SegmentTreeBpe(spec).merge_words, entries=300_000)
+        self.encoder = ChunkEncoder(spec, SegmentTreeBpe(spec).merge_words, entries=600_000)
         names = spec["vocab"] | spec["special"]
         self.tokens = np.full(max(names.values()) + 1, "", object)
         for token, i in names.items():

@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe_codec, byte_repeats, line_dedup, near_vectors, ngram_join, quality_model, quality_rules, source_mix, token_files, word_repeats
+from delaycast.llm import (
+    bpe_codec, byte_repeats, centroids, language_model, line_dedup, manifest, near_vectors, ngram_join,
+    quality_model, quality_rules, source_mix, token_files, word_repeats,
+)
 from delaycast.llm.common import table
 from delaycast.session import ensure_checkpoint_dir, scratch_path
 
@@ -95,3 +98,30 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links at cosine 0.9 or more and the component they form."""
     ensure_checkpoint_dir(spark)
     return near_vectors.near_duplicates(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's Merkle tree, and whether its delivered text still fits.
+
+    To show that a change is found, a fifth of the documents, by the CRC-32 of their
+    ids, is delivered in lower case.
+    """
+    ensure_checkpoint_dir(spark)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return manifest.audit(table(spark, folder, "documents"), F.translate("text", letters, letters.lower()), changed)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's nearest of 16 centroids after three rounds of k-means."""
+    ensure_checkpoint_dir(spark)
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's probability by a language model that never sees a seventh of the documents.
+
+    Held out are documents whose id, as text, has a CRC-32 that leaves 2 when divided by 7.
+    """
+    ensure_checkpoint_dir(spark)
+    return language_model.score_texts(table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
