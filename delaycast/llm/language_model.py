@@ -35,11 +35,22 @@ BUCKETS = 2048  # of word hashes, for each kind of feature
 FEATURES = 4
 #: Frequent words of at most this many bytes whose counts every task has.
 FREQUENT, FREQUENT_BYTES = 1 << 16, 64
+#: Bytes of text that a task turns into features at once.
+PART_BYTES = 8 << 20
 #: Tokens of one gradient step, and of one block in scoring.
 BLOCK = 8192
 RATE = 0.1
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of about ``PART_BYTES`` of text, at least one row each."""
+    for b in batches:
+        part = np.cumsum(pc.binary_length(b.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        for a, z in zip(first, [*first[1:], len(part)]):
+            yield b.slice(a, z - a)
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Word numbers of all texts in a row, the words, and where each text starts.
 
@@ -131,7 +142,7 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
         m: Model = sent.value
         weights, power = m.weights.copy(), np.zeros_like(m.weights)
         times = np.zeros(len(weights), np.int64)
-        for b in batches:
+        for b in in_parts(batches):
             code, words, starts = tokens(b.column("text"))
             rows, target = word_features(code, words, starts), m.classes(words)[code]
             times[:-1] += np.bincount(rows.ravel(), minlength=len(times) - 1)
@@ -189,7 +200,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, known, known_counts = context.value
-        for b in batches:
+        for b in in_parts(batches):
             code, words, starts = tokens(b.column("text"))
             size, classes = np.diff(starts), m.classes(words)
             at = pc.fill_null(pc.index_in(words, known), -1).to_numpy(zero_copy_only=False)
