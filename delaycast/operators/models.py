@@ -52,11 +52,12 @@ def assign_sides(rows: DataFrame, seed: int = 42, split_by: str = "row", train_s
     return rows.withColumn("side", F.when(bucket < int(train_share * 10000), "train").otherwise("test"))
 
 
-def _stats_aggs(xs: list[Column], y: Column) -> list[Column]:
+def fit_sums(xs: list[Column], y: Column) -> list[Column]:
+    """Sums from which ``make_line_solver`` fits y on xs; sums of separate days add up."""
     k = len(xs)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
     aggs += [F.sum(x).alias(f"sx{i}") for i, x in enumerate(xs)]
-    aggs += [(F.min(x) < F.max(x)).alias(f"varies{i}") for i, x in enumerate(xs)]
+    aggs += [F.min(x).alias(f"low{i}") for i, x in enumerate(xs)] + [F.max(x).alias(f"high{i}") for i, x in enumerate(xs)]
     aggs += [F.sum(x * y).alias(f"sxy{i}") for i, x in enumerate(xs)]
     aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i, j in itertools.combinations_with_replacement(range(k), 2)]
     return aggs
@@ -87,7 +88,7 @@ def make_line_solver(k: int):
             cxx = sxx - n * np.outer(mx, mx)
             cxy = sxy - n * mx * my
             cyy = float(r["syy"]) - n * my * my
-            live = np.array([bool(r[f"varies{i}"]) for i in range(k)], dtype=bool) & (np.diag(cxx) > 0)
+            live = np.array([r[f"low{i}"] < r[f"high{i}"] for i in range(k)], dtype=bool) & (np.diag(cxx) > 0)
             beta = np.zeros(k)
             if live.any():
                 spread = np.sqrt(np.diag(cxx)[live])  # one scale for all, so that small features count too
@@ -108,7 +109,7 @@ FIT_SCHEMA = "line string, n_rows bigint, coefficients array<double>, intercept
 
 def fit_by_line(rows: DataFrame, xs: list[Column], y: Column) -> DataFrame:
     """Least squares of y on xs per line: (line, n_rows, coefficients, intercept, mse)."""
-    stats = rows.groupBy("line").agg(*_stats_aggs(xs, y))
+    stats = rows.groupBy("line").agg(*fit_sums(xs, y))
     return stats.groupBy("line").applyInPandas(make_line_solver(len(xs)), FIT_SCHEMA)
 
 

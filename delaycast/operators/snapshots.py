@@ -145,14 +145,36 @@ def feature_rows(
     observation (a missing time counts as not passed).  ``as_of`` is the
     instant labels are known at; by default the service day plus two days.
     """
+    rolling = rolling_snapshots(se, begin, end, step)
+    trail = trailing_observations(se, begin, end, step, window_sec)
+    stops = se.join(rolling.select("service_date", "trip_id", "snapshot_sec"), ["service_date", "trip_id"])
+    known_at = F.date_add("service_date", 2).cast("timestamp_ntz") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    return upcoming_stops(stops, rolling, trail, known_at, rolling_count, all_features_required, labeled_only)
+
+
+def upcoming_stops(
+    stops: DataFrame,
+    rolling: DataFrame,
+    trail: DataFrame,
+    known_at: Column,
+    rolling_count: str = "rows",
+    all_features_required: bool = True,
+    labeled_only: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Feature rows from the stops of rolling trips at each instant.
+
+    ``stops`` holds one row per stop event and instant, with its observation as
+    seen at that instant; ``rolling`` the rolling trips and ``trail`` the recent
+    observations per instant.  Observations up to ``known_at`` are labels, later
+    ones board forecasts.  ``keep`` names more columns of ``stops`` to return.
+    """
     if rolling_count not in ("rows", "trips"):
         raise ValueError("rolling_count must be 'rows' or 'trips'")
-    rolling = rolling_snapshots(se, begin, end, step)
     per_line = rolling_on_line(rolling).select(
         "service_date", "snapshot_sec", "line",
         F.col("stop_rows" if rolling_count == "rows" else "trips").alias("rolling_trips"),
     )
-    trail = trailing_observations(se, begin, end, step, window_sec)
     line_med = trailing_medians(trail, by_stop=False).select(
         "service_date", "snapshot_sec", "line", F.col("median_delay").alias("line_median_delay")
     )
@@ -161,11 +183,10 @@ def feature_rows(
     )
 
     trip_t = Window.partitionBy("service_date", "trip_id", "snapshot_sec")
-    cand = se.join(rolling.select("service_date", "trip_id", "snapshot_sec"), ["service_date", "trip_id"])
     anchor = F.max(
         F.when(F.col("observed_sec") <= F.col("snapshot_sec"), F.struct("stop_sequence", "delay", "scheduled_sec"))
     ).over(trip_t)
-    cand = cand.withColumn("_a", anchor).where(
+    cand = stops.withColumn("_a", anchor).where(
         F.col("_a").isNotNull()
         & ~_passed("scheduled_sec", "snapshot_sec")
         & ~_passed("observed_sec", "snapshot_sec")
@@ -176,14 +197,9 @@ def feature_rows(
         .join(line_med, ["service_date", "snapshot_sec", "line"], how)
         .join(stop_med, ["service_date", "snapshot_sec", "line", "stop_id"], how)
     )
-    as_of_ts = (
-        F.date_add("service_date", 2).cast("timestamp_ntz")
-        if as_of is None
-        else F.lit(as_of).cast("timestamp_ntz")
-    )
     anchor_delay = F.col("_a.delay")
-    label = F.when(F.col("observed_ts") <= as_of_ts, F.col("delay"))
-    board = F.when(F.col("observed_ts") > as_of_ts, F.col("delay"))
+    label = F.when(F.col("observed_ts") <= known_at, F.col("delay"))
+    board = F.when(F.col("observed_ts") > known_at, F.col("delay"))
     label_ev = label - anchor_delay
     out = rows.select(
         "service_date", F.col("snapshot_sec").cast("int").alias("snapshot_sec"), "trip_id", "stop_id",
@@ -200,7 +216,7 @@ def feature_rows(
         (board - anchor_delay).alias("board_pred_ev"),
         anchor_delay.alias("naive_pred"),
         F.abs(label_ev).alias("naive_abs_error"),
-        (label_ev * label_ev).alias("naive_sq_error"),
+        (label_ev * label_ev).alias("naive_sq_error"), *keep,
     )
     if all_features_required:
         out = out.na.drop(subset=list(ALL_FEATURES))

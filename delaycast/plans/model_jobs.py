@@ -38,9 +38,13 @@ def build_training_set(se: DataFrame, tempo: int = 30, as_of: str | None = None)
 
 
 def training_set_build(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
-                       tempo: int = 30, as_of: str | None = None, out_path: str | None = None) -> DataFrame:
-    """Build and store the labelled feature matrix for every day of a range at every ``tempo`` minutes."""
-    inp = Inputs(spark, root)
+                       tempo: int = 30, as_of: str | None = None, out_path: str | None = None,
+                       departures_path: str | None = None) -> DataFrame:
+    """Build and store the labelled feature matrix for every day of a range at every ``tempo`` minutes.
+
+    ``departures_path`` names a kept departures table to observe trains in, instead of the write log.
+    """
+    inp = Inputs(spark, root, departures_path)
     base = out_path or scratch_path(spark, "training_set")
     day_path = os.path.join(base, "day_matrix")
     fm_path = os.path.join(base, "feature_matrix")
