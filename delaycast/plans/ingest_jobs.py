@@ -29,15 +29,15 @@ def board_xml_parse(spark: SparkSession, root: str, quarantine_path: str | None
     trains, malformed = boards.parse_boards(responses)
     q = quarantine_path or scratch_path(spark, "board_quarantine")
     malformed.write.mode("append").parquet(os.path.join(q, "malformed"))
-    return trains
+    return trains.select(*boards.PARSED_COLUMNS)
 
 
 def _append_new_log_rows(spark: SparkSession, parsed: DataFrame, log_path: str) -> None:
-    """Append parsed departures not yet in the log (idempotent on rerun)."""
+    """Append all parsed trains not yet in the log (idempotent on rerun)."""
     rows = parsed.withColumn("request_date", F.to_date("request_ts"))
     current = store.read_if_exists(spark, log_path)
     if current is not None:
-        key = ["station_8d", "request_ts", "position"]
+        key = [*boards.RESPONSE_KEY, "position"]
         touched = rows.select("request_date").distinct()
         existing = current.join(touched, "request_date", "left_semi").select(*key)
         rows = rows.join(existing, key, "left_anti")
@@ -67,8 +67,8 @@ def ingest_boards(spark: SparkSession, responses: DataFrame, base: str) -> None:
         deps, rejected = boards.enrich_trains(trains)
         q = os.path.join(base, "quarantine")
         _append_new(spark, malformed, os.path.join(q, "malformed"), ["station_8d", "request_ts", "body"])
-        _append_new(spark, rejected, os.path.join(q, "rejected_trains"), ["station_8d", "request_ts", "position"])
-        _append_new_log_rows(spark, deps, os.path.join(base, "board_log"))
+        _append_new(spark, rejected, os.path.join(q, "rejected_trains"), [*boards.RESPONSE_KEY, "position"])
+        _append_new_log_rows(spark, trains, os.path.join(base, "board_log"))
         stage = os.path.join(base, "stage", f"batch={uuid.uuid4().hex}")
         store.upsert_partitions(
             spark, deps.select(*departures.DEPARTURE_COLUMNS), os.path.join(base, "departures"), stage,

@@ -60,7 +60,7 @@ def _brute_force(rows):
 
 def test_parse_matches_plain_xml_parser(spark):
     trains, malformed = boards.parse_boards(_frame(spark, RESPONSES))
-    got = sorted((tuple(r) for r in trains.collect()), key=str)
+    got = sorted((tuple(r) for r in trains.select(*boards.PARSED_COLUMNS).collect()), key=str)
     assert got == _brute_force(RESPONSES)
     assert [r.station_8d for r in malformed.collect()] == ["87000045"]
 
@@ -96,7 +96,30 @@ def test_ingest_is_idempotent_and_order_free(spark):
     row = read_departures(spark, a).where(F.col("day_train_num") == "20240105_012345").collect()[0]
     assert row.expected_ts == dt.datetime(2024, 1, 6, 1, 36)
     log = spark.read.parquet(a + "/board_log")
-    assert log.count() == log.dropDuplicates(["station_8d", "request_ts", "position"]).count()
+    assert log.count() == log.dropDuplicates().count() == len(_brute_force(RESPONSES)) + 1
+
+
+def test_two_responses_of_one_instant(spark):
+    """Of two forecasts polled in one second the later one counts, whichever comes first; both are logged."""
+    rows = [("87000011", T0, _body("87000011", _train(f"06/01/2024 10:{m}", "012345"), _train("06/01/2024 11:00", "012345"))) for m in ("00", "05")]
+    for order in (rows, rows[::-1]):
+        base = tempfile.mkdtemp(prefix="ingest-")
+        for r in order:
+            ingest_boards(spark, _frame(spark, [r]), base)
+        assert [r.expected_ts for r in read_departures(spark, base).collect()] == [dt.datetime(2024, 1, 6, 10, 5)]
+        assert spark.read.parquet(base + "/board_log").count() == 4
+
+
+def test_only_broken_xml_is_set_aside(spark):
+    train = _train("06/01/2024 10:00", "1")
+    bodies = {  # made-up bodies: an element around the board, another root, the end tag in a comment or text, and broken ones
+        "1": f"<answer><passages gare='7'>{train}</passages></answer>", "2": f"<board>{train}</board>",
+        "3": f"<passages gare='7'><!-- </passages> -->{train}</passages>", "4": f"<passages gare='7'>{train}<x><![CDATA[</passages>]]></x></passages><!-- end -->",
+        "5": f"<passages gare='7'>{train}</passages></passages>", "6": f"<passages gare='7'>{train}</passages>text", "7": "", "8": f"<passages>{train}&nbsp;</passages>",
+    }
+    trains, malformed = boards.parse_boards(_frame(spark, [(k, T0, b) for k, b in bodies.items()]))
+    assert {(r.station_8d, r.gare, r.num) for r in trains.collect()} == {("1", "7", "1"), ("2", None, "1"), ("3", "7", "1"), ("4", "7", "1")}
+    assert {r.station_8d for r in malformed.collect()} == {"5", "6", "7", "8"}
 
 
 def test_parse_matches_plain_xml_parser_on_stored_boards(spark, data_root):
@@ -108,7 +131,7 @@ def test_parse_matches_plain_xml_parser_on_stored_boards(spark, data_root):
     responses = read_table(spark, os.path.join(data_root, "odd"), "board_responses")
     rows = [(r.station_8d, r.request_ts, r.body) for r in responses.collect()]
     trains, malformed = boards.parse_boards(responses)
-    got = sorted((tuple(r) for r in trains.collect()), key=str)
+    got = sorted((tuple(r) for r in trains.select(*boards.PARSED_COLUMNS).collect()), key=str)
     assert got == _brute_force(rows)
     bad = {(s, t) for s, t, b in rows if not _well_formed(b)}
     assert {(r.station_8d, r.request_ts) for r in malformed.collect()} == bad
