@@ -10,8 +10,8 @@ A word's probability is P(class | words before) x P(word | class).
 * Within a class nothing but the word itself counts, so the maximum-entropy
   solution is its relative frequency.  A discount leaves room for unseen words.
 
-Counts are of the whole corpus.  Only the model itself and the counts of a
-fixed number of frequent words go to every task; rarer words meet their counts
+Counts are of the whole corpus.  Only the model itself and the counts of
+frequent words, whose number has a bound, go to every task; rarer words meet their counts
 in a join, one row per word and batch.
 """
 
@@ -33,8 +33,8 @@ CLASSES = 64
 OWN_CLASS = 32  # frequent words with a class of their own
 BUCKETS = 2048  # of word hashes, for each kind of feature
 FEATURES = 4
-#: Frequent words of at most this many bytes whose counts every task has.
-FREQUENT, FREQUENT_BYTES = 1 << 16, 64
+#: Every task has the counts of words that are more than one token in so many, of at most so many bytes.
+FREQUENT, FREQUENT_BYTES = 1 << 20, 64
 #: Bytes of text that a task turns into features at once.
 PART_BYTES = 8 << 20
 #: Tokens of one gradient step, and of one block in scoring.
@@ -191,9 +191,9 @@ def fit(texts: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
 
 def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """Score every row's whole ``text``; see ``score_texts`` for the columns."""
-    frequent = counts.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     n_tokens, n_words = totals[0] or 0, totals[1]
+    frequent = counts.where((F.octet_length("word") <= FREQUENT_BYTES) & (F.col("n") * FREQUENT > n_tokens)).toPandas()
     context = docs.sparkSession.sparkContext.broadcast((model, pa.array(frequent["word"], pa.string()), frequent["n"].to_numpy(np.int64)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     outputs = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, base double, score double, word string, class int, rows array<long>"
