@@ -20,16 +20,22 @@ from delaycast.plans.ingest_jobs import read_departures
 from delaycast.sources import departures
 from delaycast.sources.gtfs import Timetable
 from delaycast.session import ensure_checkpoint_dir
+from delaycast.sources.timetable_store import StoredTimetable
 from delaycast.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_INSTANT = 8 * 3600
 
 
 class Inputs:
-    """Tables of a folder; ``departures`` names the folder of a kept departures table to use instead of the write log."""
+    """Tables of a folder.
 
-    def __init__(self, spark: SparkSession, root: str, departures: str | None = None):
+    ``departures`` names the folder of a kept departures table to use instead of
+    the write log, ``timetable`` that of a stored timetable instead of the raw feeds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, departures: str | None = None, timetable: str | None = None):
         self.spark = spark
+        self.stored_timetable = timetable
         self.root = root
         self.departures = departures
 
@@ -38,6 +44,8 @@ class Inputs:
 
     @cached_property
     def timetable(self) -> Timetable:
+        if self.stored_timetable is not None:
+            return StoredTimetable(self.spark, self.stored_timetable)
         return Timetable.read(self.spark, self.root)
 
     @cached_property

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from delaycast.functions import servicetime as st
 from delaycast.operators import delay_chain, live, models, snapshots
 from delaycast.operators.schedule import restrict_days
+from delaycast.plans.ingest_jobs import initialise_departures
 from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.snapshot_jobs import feature_rows_sql
 from delaycast.plans.sql_common import ALL_STOP_EVENTS
 from delaycast.session import ensure_checkpoint_dir, scratch_path
-from delaycast.sources import store
+from delaycast.sources import gtfs, store
+from delaycast.sources.tables import read_table
+from delaycast.sources.timetable_store import store_timetable
 
 T = DEFAULT_INSTANT
 DEFAULT_FEATURES = list(snapshots.FEATURES_DEFAULT)
@@ -433,14 +436,22 @@ FROM scored
 
 def predict_trip(spark: SparkSession, root: str, day: str | None = None, instant: int = DEFAULT_INSTANT,
                  trip_id: str | None = None, departures_path: str | None = None,
-                 registry_path: str | None = None) -> DataFrame:
+                 registry_path: str | None = None, timetable_path: str | None = None) -> DataFrame:
     """When a running trip reaches its remaining stops: by timetable, by board and by the line's model.
 
     Without ``trip_id`` the trip with the most predicted stops answers.
-    ``departures_path`` names a kept departures table, ``registry_path`` a
-    registry of trained models; without them the data folder's tables are used.
+    ``departures_path`` names a kept departures table, ``timetable_path`` a stored
+    timetable; both are made from the data folder where they aren't given, and only
+    what the day needs is read from them.  ``registry_path`` names a registry of
+    trained models, by default the folder's own.
     """
-    inp = Inputs(spark, root, departures_path)
+    if timetable_path is None:
+        timetable_path = scratch_path(spark, "timetable")
+        store_timetable(gtfs.read_raw_feeds(spark, root), timetable_path)
+    if departures_path is None:
+        departures_path = scratch_path(spark, "departures")
+        initialise_departures(spark, read_table(spark, root, "departure_log"), departures_path)
+    inp = Inputs(spark, root, departures_path, timetable_path)
     se = inp.stop_events(inp.day(day), reused=True)
     rows = live.trip_predictions(se, _predictors(inp, registry_path), instant).where("to_predict")
     if trip_id is None:
