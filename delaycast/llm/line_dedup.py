@@ -125,4 +125,11 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 def drop_lines(text: Column, removed: Column) -> Column:
     """The text without the lines of the given numbers."""
-    return F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    # one element that holds both, so that the text is split once and not for every line
+    both = F.array(F.struct(F.split(text, "\n").alias("lines"), removed.alias("removed")))
+
+    def rest(x: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(x["lines"]) - 1), x["removed"])
+        return F.array_join(F.transform(kept, lambda i: F.get(x["lines"], i)), "\n")
+
+    return F.transform(both, rest)[0]
