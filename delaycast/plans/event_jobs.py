@@ -271,7 +271,7 @@ FROM c JOIN a ON a.service_date = c.service_date AND a.line IS NOT DISTINCT FROM
 def station_hourly_stops(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Scheduled stops per station, service day and hour of scheduled time."""
     inp = Inputs(spark, root)
-    return reports.station_hourly_stops(inp.stop_events(inp.days(start, end)))
+    return reports.station_hourly_stops(inp.scheduled_stops(inp.days(start, end)))
 
 
 STATION_HOURLY_STOPS_SQL = ALL_STOP_EVENTS + """
@@ -284,7 +284,7 @@ def peak_stations(spark: SparkSession, root: str, start: str | None = None, end:
                   q: float = 0.8) -> DataFrame:
     """Busiest stations: peak hourly stops strictly above the q-quantile of all stations' peaks."""
     inp = Inputs(spark, root)
-    return reports.peak_stations(reports.station_hourly_stops(inp.stop_events(inp.days(start, end), reused=True)), q)
+    return reports.peak_stations(reports.station_hourly_stops(inp.scheduled_stops(inp.days(start, end))), q)
 
 
 PEAK_STATIONS_SQL = ALL_STOP_EVENTS + """,
@@ -377,7 +377,7 @@ def line_delay_percentiles(spark: SparkSession, root: str, start: str | None = N
 def timetable_matrix(spark: SparkSession, root: str, day: str | None = None, line: str | None = None) -> DataFrame:
     """Each trip's scheduled epoch seconds at each stop, one row per trip, for a line and day."""
     inp = Inputs(spark, root)
-    return reports.timetable_matrix(inp.stop_events(inp.day(day)), line)
+    return reports.timetable_matrix(inp.scheduled_stops(inp.day(day)), line)
 
 
 TIMETABLE_MATRIX_SQL = FIRST_DAY_STOP_EVENTS + """,
@@ -390,7 +390,7 @@ FROM f GROUP BY service_date, trip_id
 def trip_trajectories(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Each trip of a day as begin, end, line and its stops sorted by scheduled time."""
     inp = Inputs(spark, root)
-    return reports.trip_trajectories(inp.stop_events(inp.day(day)))
+    return reports.trip_trajectories(inp.scheduled_stops(inp.day(day)))
 
 
 TRIP_TRAJECTORIES_SQL = FIRST_DAY_STOP_EVENTS + """,

@@ -98,3 +98,7 @@ class Inputs:
             ensure_checkpoint_dir(self.spark)
             se = se.checkpoint(eager=True)
         return se
+
+    def scheduled_stops(self, days: DaySelection) -> DataFrame:
+        """Stop events without observations, for questions that only the timetable answers."""
+        return events.scheduled_stops(self.timetable, days)
