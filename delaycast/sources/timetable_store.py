@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.sources.gtfs import GTFS_KEYS, Timetable, type_table
+from delaycast.sources.tables import SCHEMAS
 
 
 def row_versions(raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -52,7 +53,8 @@ class StoredTimetable(Timetable):
         self.spark, self.folder, self.feed_date = spark, os.path.join(base, "history", newest.run), feed_date
 
     def merged(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(os.path.join(self.folder, name))
+        typed = type_table(name, self.spark.createDataFrame([], SCHEMAS[f"gtfs_{name}"])).schema
+        rows = self.spark.read.schema(typed.add("until", "string").add("in_force", "string")).parquet(os.path.join(self.folder, name))
         if self.feed_date is None:
             rows = rows.where(F.col("in_force") == "true")
         else:
