@@ -32,7 +32,7 @@ def test_matches_reference_sql(spark, data_root, mod, name, sql_attr):
 ODD_CASES = [
     (event_jobs, "stop_events"), (event_jobs, "departures_latest"), (snapshot_jobs, "feature_matrix"),
     (timetable_jobs, "services_on_day"), (ingest_jobs, "station_list_scan"), (ingest_jobs, "stations_on_lines"),
-    (ingest_jobs, "timetable_refresh"), (model_jobs, "predict_delay"),
+    (ingest_jobs, "timetable_refresh"), (model_jobs, "predict_delay"), (timetable_jobs, "timetable_changes"),
 ]
 
 
