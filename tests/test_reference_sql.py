@@ -5,9 +5,9 @@ import os
 import pytest
 
 import oracle
-from delaycast.plans import event_jobs, ingest_jobs, model_jobs, snapshot_jobs, stream_jobs, timetable_jobs
+from delaycast.plans import event_jobs, ingest_jobs, model_jobs, snapshot_jobs, stream_jobs, timetable_jobs, traffic_jobs
 
-MODULES = (timetable_jobs, event_jobs, snapshot_jobs, model_jobs, ingest_jobs, stream_jobs)
+MODULES = (timetable_jobs, event_jobs, snapshot_jobs, model_jobs, ingest_jobs, stream_jobs, traffic_jobs)
 
 
 def _cases():
@@ -33,6 +33,7 @@ ODD_CASES = [
     (event_jobs, "stop_events"), (event_jobs, "departures_latest"), (snapshot_jobs, "feature_matrix"),
     (timetable_jobs, "services_on_day"), (ingest_jobs, "station_list_scan"), (ingest_jobs, "stations_on_lines"),
     (ingest_jobs, "timetable_refresh"), (model_jobs, "predict_delay"), (timetable_jobs, "timetable_changes"),
+    (traffic_jobs, "match_departures"), (traffic_jobs, "line_disruptions"), (traffic_jobs, "section_blocking"),
 ]
 
 
