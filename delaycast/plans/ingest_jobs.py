@@ -1,10 +1,10 @@
 """Ingest jobs: departure boards, the departures table, station lists, timetable feeds.
 
 The departures table lives at ``<base>/departures`` partitioned by service day
-and holds, per (station_id, day_train_num), the latest forecast.  Board
+and bucket of stations and holds, per (station_id, day_train_num), the latest forecast.  Board
 ingestion keeps an append-only log of parsed rows (``<base>/board_log``), sets
 malformed responses and rejected trains aside (``<base>/quarantine``) and
-rewrites only the service days it touches.  Rerunning it on the same
+rewrites only the buckets it touches.  Rerunning it on the same
 responses changes nothing.
 """
 
@@ -70,10 +70,11 @@ def ingest_boards(spark: SparkSession, responses: DataFrame, base: str) -> None:
         _append_new(spark, rejected, os.path.join(q, "rejected_trains"), [*boards.RESPONSE_KEY, "position"])
         _append_new_log_rows(spark, trains, os.path.join(base, "board_log"))
         stage = os.path.join(base, "stage", f"batch={uuid.uuid4().hex}")
-        store.upsert_partitions(
+        store.upsert_buckets(
             spark, deps.select(*departures.DEPARTURE_COLUMNS), os.path.join(base, "departures"), stage,
             boards.upsert_departures,
         )
+        store.remove_stage(spark, stage)
     finally:
         trains.unpersist()
 
@@ -81,7 +82,7 @@ def ingest_boards(spark: SparkSession, responses: DataFrame, base: str) -> None:
 def initialise_departures(spark: SparkSession, log: DataFrame, base: str) -> None:
     """Seed the departures table from the final departures of a write log."""
     current = departures.latest_per_key(departures.typed_log(log))
-    store.overwrite_partitions(current, os.path.join(base, "departures"))
+    store.overwrite_buckets(current, os.path.join(base, "departures"))
 
 
 DEPARTURES_SCHEMA = (

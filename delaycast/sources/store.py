@@ -1,11 +1,12 @@
-"""Parquet tables partitioned by service day, updated one touched day at a time.
-
-No table format with MERGE is assumed, so an upsert is: compute the new
-contents of the touched partitions into a stage folder named after the
-batch, then overwrite exactly those partitions from the stage (dynamic
-partition overwrite).  The stage is complete before any partition is
-replaced, and a rerun of the same batch reuses a complete stage instead of
-merging twice, so a batch applied twice has the effect of applying it once.
+"""Parquet tables partitioned by service day, updated one touched part at a time.
+
+No table format with MERGE is assumed.  Tables of departures split each day into
+buckets of stations, and an upsert is: compute the new contents of the touched
+buckets into a stage folder named after the batch, then overwrite exactly those
+buckets from the stage (dynamic partition overwrite).  The stage is complete
+before anything is replaced, and a rerun of the same batch reuses a complete
+stage instead of merging twice, so a batch applied twice has the effect of
+applying it once.
 """
 
 from __future__ import annotations
@@ -37,29 +38,52 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return None
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "service_date") -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+def with_bucket(df: DataFrame) -> DataFrame:
+    """``df`` with the bucket of each row's station.
 
+    ``spark.delaycast.stationBuckets`` (default 8) sets how many a day has: choose it so
+    that one fits a task, and keep it for as long as the table lives.
+    """
+    n = int(df.sparkSession.conf.get("spark.delaycast.stationBuckets", "8"))
+    return df.withColumn("bucket", F.pmod(F.xxhash64("station_id"), F.lit(n)).cast("int"))
+
+
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace the days' buckets that ``df`` has rows in; others stay."""
+    # rebalancing gathers small buckets and splits those of a hub station
+    rows = with_bucket(df).hint("rebalance", F.col("service_date"), F.col("bucket"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date", "bucket").parquet(path)
 
-def upsert_partitions(
+
+def upsert_buckets(
     spark: SparkSession,
     batch: DataFrame,
     table_path: str,
     stage_path: str,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    partition_col: str = "service_date",
-) -> None:
-    """Merge ``batch`` into the touched partitions of ``table_path`` exactly once per stage path."""
-    if not path_exists(spark, os.path.join(stage_path, "_SUCCESS")):
+) -> bool:
+    """Merge ``batch`` into the touched buckets of ``table_path`` exactly once per stage path.
+
+    Only these buckets are read and rewritten.  Returns whether this call made the
+    stage; its maker may remove it once the batch can't come again.
+    """
+    made = not path_exists(spark, os.path.join(stage_path, "_SUCCESS"))
+    if made:
         current = read_if_exists(spark, table_path)
         if current is not None:
-            touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
-            current = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
-        merged = merge(current, batch)
-        merged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
-    overwrite_partitions(staged.select(*[c for c in staged.columns if c != partition_col], F.col(partition_col)),
-                         table_path, partition_col)
+            # made of partition columns alone, so the scan opens no other folders; as many names as buckets
+            name = F.concat_ws("/", F.col("service_date").cast("string"), F.col("bucket").cast("string"))
+            touched = [r[0] for r in with_bucket(batch).select(name).distinct().collect()]
+            current = current.where(name.isin(touched)).drop("bucket")
+        merge(current, batch).write.mode("overwrite").parquet(stage_path)
+    overwrite_buckets(spark.read.parquet(stage_path), table_path)
+    return made
+
+
+def remove_stage(spark: SparkSession, stage_path: str) -> None:
+    """Remove a stage folder that the calling run made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage_path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
