@@ -33,6 +33,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return s.select("source", "source_size", F.least(F.col("cap"), F.coalesce(open_level * F.col("weight"), F.col("cap"))).alias("target"))
 
 
+#: Offsets that each source tries.
+OFFSETS = 32
+
+
 def crossings(at: Column, rate: Column, offset: Column) -> Column:
     """Whole numbers crossed by the at-th document, counted from 0, of a source."""
     whole = F.floor(rate)
@@ -67,5 +71,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     clash = [c for c in ("source_size", "target", "copies") if c in placed.columns]
     both = placed.drop(*clash).join(pieces, F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("mix_part") == F.col("piece")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    return both.withColumn("copies", crossings(F.col("start") + F.col("mix_at"), rate, offset)).drop("mix_key", "mix_at", "mix_part", "piece_source", "piece", "start")
+    at = F.col("start") + F.col("mix_at")
+    offset = lambda k: (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30) + k / OFFSETS) % 1
+    taken = both.groupBy("source", "target").agg(*[F.sum(crossings(at, rate, offset(k)) * F.col("size")).alias(f"taken{k}") for k in range(OFFSETS)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("miss"), F.lit(k).alias("k")) for k in range(OFFSETS)]))
+    best = taken.select(F.col("source").alias("best_source"), nearest["k"].alias("best_offset"))
+    both = both.join(best, F.col("source").eqNullSafe(F.col("best_source")))
+    return both.withColumn("copies", crossings(at, rate, offset(F.col("best_offset")))).drop(
+        "mix_key", "mix_at", "mix_part", "piece_source", "piece", "start", "best_source", "best_offset"
+    )

@@ -100,3 +100,12 @@ def test_recall_counts_small_groups(spark):
     of_group = links.where(F.col("unit") == (first / np.linalg.norm(first)).tobytes()).select("id", "n_links")
     assert of_group.count() == 100
     assert recall_of(of_group, units, 0.9) == 0
+
+
+def test_mix_of_few_documents_comes_near_its_targets(corpus):
+    rng = random.Random(5)
+    for n in (10, 12):  # sizes differ by up to 40 times
+        docs = mix_sources(corpus([(i, "w " * rng.randrange(20, 800), f"s{i % 3}") for i in range(3 * n)]), keep_text=False).collect()
+        for s in {d.source for d in docs}:
+            own = [d for d in docs if d.source == s]
+            assert abs(sum(d.copies * d["size"] for d in own) - own[0].target) < 0.08 * own[0].target
