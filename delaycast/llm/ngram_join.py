@@ -21,12 +21,14 @@ from delaycast.llm.groups import components, links_within
 
 
 def band_shape(similarity: float, recall: float, most: int = 20) -> tuple[int, int]:
-    """Bands and rows: the most rows whose bands, ``most`` at most, find a pair at the threshold with chance ``recall``."""
+    """Bands and rows: the most rows whose bands, ``most`` at most, find a pair at the threshold with chance ``recall``.
+
+    Where one row still needs more bands, it gets them.
+    """
     for rows in range(12, 0, -1):
         bands = int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
-        if bands <= most:
+        if bands <= most or rows == 1:
             return bands, rows
-    return most, 1
 
 
 def ngrams(text: bytes, n: int) -> np.ndarray:

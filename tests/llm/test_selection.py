@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from delaycast.llm.near_vectors import near_duplicates, recall_of, unit_vectors
-from delaycast.llm.ngram_join import join_similar
+from delaycast.llm.ngram_join import band_shape, join_similar
 from delaycast.llm.quality_model import fit_rules, score
 from delaycast.llm.quality_rules import quality_rules
 from delaycast.llm.source_mix import mix_sources
@@ -109,3 +109,9 @@ def test_mix_of_few_documents_comes_near_its_targets(corpus):
         for s in {d.source for d in docs}:
             own = [d for d in docs if d.source == s]
             assert abs(sum(d.copies * d["size"] for d in own) - own[0].target) < 0.08 * own[0].target
+
+
+def test_bands_reach_the_recall_at_any_similarity():
+    for similarity in (0.05, 0.2, 0.5, 0.8, 0.95):
+        bands, rows = band_shape(similarity, 0.98)
+        assert 1 - (1 - similarity**rows) ** bands >= 0.98 - 1e-9
