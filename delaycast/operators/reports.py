@@ -10,7 +10,7 @@ values collected on the driver and never joins of all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.functions import servicetime as st
@@ -109,8 +109,31 @@ def delay_profiles(se: DataFrame, at_sequence: int = 15) -> DataFrame:
     )
 
 
+def exact_quantile(rows: DataFrame, value: str, q: float) -> Column:
+    """The interpolated ``q``-quantile of a column without nulls, as a scalar; no task holds all values.
+
+    ``rows`` carry in ``part`` the number of their range of values, ranges in ascending
+    order.  Counts per range tell where each value stands among all.
+    """
+    counts = rows.groupBy("part", value).agg(F.count("*").alias("n"))
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n_part"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.sum("n_part").over(Window.partitionBy()).alias("total"), F.coalesce(F.sum("n_part").over(earlier(Window.orderBy("part"))), F.lit(0)).alias("before"))
+    start = F.col("before") + F.coalesce(F.sum("n").over(earlier(Window.partitionBy("part").orderBy(value))), F.lit(0))
+    position = q * (F.col("total") - 1)
+    at = lambda rank: F.max(F.when(F.col("start") <= rank, F.col(value)))  # the last value that begins at or before the rank
+    found = counts.join(parts, "part").withColumn("start", start).agg(
+        at(F.floor(position)).alias("low"), at(F.ceil(position)).alias("high"), F.max(position - F.floor(position)).alias("share")
+    )
+    between = F.col("low") * (1 - F.col("share")) + F.col("high") * F.col("share")
+    return found.select(F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between)).scalar()
+
+
 def most_delayed_trips(profiles: DataFrame, stat: str = "mean", q: float = 0.9) -> DataFrame:
-    """Trip-days whose mean (or max) profile delay is strictly above the q-quantile of all."""
+    """Trip-days whose mean (or max) profile delay is strictly above the q-quantile of all.
+
+    Needs a checkpoint folder.
+    """
     nn = F.filter("delays", lambda x: x.isNotNull())
     if stat == "mean":
         value = F.aggregate(nn, F.lit(0.0), lambda a, x: a + x) / F.size(nn)
@@ -118,8 +141,10 @@ def most_delayed_trips(profiles: DataFrame, stat: str = "mean", q: float = 0.9)
         value = F.array_max(nn).cast("double")
     else:
         raise ValueError("stat must be 'mean' or 'max'")
-    vals = profiles.select("service_date", "trip_id", F.when(F.size(nn) > 0, value).alias("value"))
-    threshold = vals.agg(F.percentile("value", q)).scalar()
+    vals = profiles.select("service_date", "trip_id", F.when(F.size(nn) > 0, value).alias("value")).where("value IS NOT NULL")
+    # kept, since ranges drawn anew could lie elsewhere
+    vals = vals.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    threshold = exact_quantile(vals, "value", q)
     return vals.where(F.col("value") > threshold).select("service_date", "trip_id", "value", threshold.alias("threshold"))
 
 

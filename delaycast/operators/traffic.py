@@ -101,3 +101,42 @@ def section_blocking(se: DataFrame, max_headway: int = 1200) -> DataFrame:
         F.count("*").alias("n"), F.count_if(behind_late).alias("n_behind_late"),
         F.avg(F.when(behind_late, F.col("gain"))).alias("gain_behind_late"), F.avg(F.when(~behind_late, F.col("gain"))).alias("gain_behind_other"),
     ).withColumn("blocking", F.col("gain_behind_late") - F.col("gain_behind_other"))
+
+
+def running_times(se: DataFrame) -> DataFrame:
+    """When trains stop, by timetable (``planned``) and with their delays (``actual``): one row per stop and kind.
+
+    A stop without a plausible delay takes the one before it, at first 0.  No train is
+    at a stop before it was at the last one.
+    """
+    so_far = Window.partitionBy("service_date", "trip_id").orderBy("stop_sequence").rowsBetween(Window.unboundedPreceding, 0)
+    late = F.coalesce(F.last(known_delay(), ignorenulls=True).over(so_far), F.lit(0)).cast("int")
+    timed = se.where("scheduled_sec IS NOT NULL").withColumn("late", late).select(
+        "trip_id", "stop_sequence", "station_id", F.max("scheduled_sec").over(so_far).alias("planned"),
+        F.max(F.col("scheduled_sec") + F.col("late")).over(so_far).alias("actual"),
+    )
+    kinds = F.explode(F.create_map(F.lit("planned"), "planned", F.lit("actual"), "actual")).alias("kind", "sec")
+    return timed.where("station_id IS NOT NULL").select("trip_id", "stop_sequence", "station_id", kinds)
+
+
+def travel_times(se: DataFrame, instant: int) -> DataFrame:
+    """How early one gets from every station to every other on one day, setting out at ``instant``, changes included.
+
+    Each step boards all trains that can be caught at stations reached earlier than
+    known before, and ends when no arrival improves: after as many steps as the
+    longest useful chain of trains.  Needs a checkpoint folder.
+    """
+    stops = running_times(se).where(F.col("sec") >= instant).checkpoint()
+    trains = stops.select("kind", F.col("station_id").alias("to_station"), "trip_id", "stop_sequence", F.col("sec").alias("leaves"))
+    route = ["kind", "from_station", "to_station"]
+    reached = stops.select("kind", F.col("station_id").alias("from_station"), F.col("station_id").alias("to_station"), F.lit(instant).alias("sec")).distinct()
+    reached = reached.withColumn("earlier", F.lit(True)).checkpoint()
+    while not reached.where("earlier").isEmpty():
+        caught = reached.where("earlier").join(trains, ["kind", "to_station"]).where("leaves >= sec")
+        boarded = caught.groupBy("kind", "from_station", "trip_id").agg(F.min("stop_sequence").alias("boarded"))
+        arrivals = boarded.join(stops, ["kind", "trip_id"]).where("stop_sequence > boarded").select("kind", "from_station", F.col("station_id").alias("to_station"), "sec")
+        known = reached.select(*route, "sec", F.col("sec").alias("known")).unionByName(arrivals, allowMissingColumns=True)
+        known = known.groupBy(*route).agg(F.min("sec").alias("sec"), F.min("known").alias("known"))
+        reached = known.select(*route, "sec", (F.col("known").isNull() | (F.col("sec") < F.col("known"))).alias("earlier")).checkpoint()
+    by_kind = lambda k: F.min(F.when(F.col("kind") == k, F.col("sec"))).cast("int").alias(f"{k}_sec")
+    return reached.where("from_station <> to_station").groupBy("from_station", "to_station").agg(by_kind("planned"), by_kind("actual"))

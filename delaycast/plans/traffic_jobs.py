@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.operators import traffic
-from delaycast.plans.inputs import Inputs
+from delaycast.plans.inputs import DEFAULT_INSTANT, Inputs
 from delaycast.plans.sql_common import ALL_STOP_EVENTS, FINAL_CTE, RUNS_CTE, TIMETABLE_CTES, with_ctes
-from delaycast.session import scratch_path
+from delaycast.session import ensure_checkpoint_dir, scratch_path
 from delaycast.sources import store
 
 
@@ -75,3 +75,10 @@ SELECT f AS from_station, t AS to_station, count(*) AS n, count(*) FILTER (WHERE
        avg(gain) FILTER (WHERE ahead > 0) - avg(gain) FILTER (WHERE ahead <= 0) AS blocking
 FROM h WHERE rn = 1 AND gain IS NOT NULL AND ahead IS NOT NULL GROUP BY f, t
 """
+
+
+def travel_times(spark: SparkSession, root: str, day: str | None = None, instant: int = DEFAULT_INSTANT) -> DataFrame:
+    """How early one gets from every station to every other on a day, by the timetable and as the trains really ran."""
+    ensure_checkpoint_dir(spark)
+    inp = Inputs(spark, root)
+    return traffic.travel_times(inp.stop_events(inp.day(day)), instant)

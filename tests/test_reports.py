@@ -2,7 +2,12 @@
 
 import tempfile
 
+import numpy as np
+import pytest
 import tiny_network as tn
+from pyspark.sql import functions as F
+
+from delaycast.operators import reports
 from delaycast.plans import event_jobs
 
 
@@ -34,3 +39,13 @@ def test_timetable_matrix_and_trajectories(spark):
     a = traj["OVTSN100001F01"]
     assert (a.begin, a.end) == (midnight + 8 * 3600, midnight + 8 * 3600 + 15 * 60)
     assert [s.stop_id[-1] for s in a.stops] == ["1", "2", "3", "4"]
+
+
+@pytest.mark.parametrize("q", [0.0, 0.25, 0.5, 0.9, 0.999, 1.0])
+def test_exact_quantile_over_many_ranges(spark, q):
+    rng = np.random.default_rng(7)
+    values = [*rng.normal(0, 100, 300).tolist(), *[12.1] * 300, 5000.0]  # half of them tie
+    rows = spark.createDataFrame([(v,) for v in values], "value double").withColumn("part", F.floor(F.col("value") / 50).cast("int"))
+    got = spark.range(1).select(reports.exact_quantile(rows, "value", q)).collect()[0][0]
+    assert np.isclose(got, np.quantile(values, q), rtol=1e-12)
+    assert spark.range(1).select(reports.exact_quantile(rows.where("false"), "value", q)).collect()[0][0] is None

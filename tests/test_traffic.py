@@ -1,8 +1,14 @@
 """Disruptions and knock-on delays on small hand-made stop events."""
 
+import os
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from delaycast.operators import traffic
+from delaycast.plans import traffic_jobs
+from delaycast.plans.inputs import Inputs
 
 
 def stop_events(spark, rows):
@@ -37,3 +43,54 @@ def test_a_train_is_compared_with_the_last_other_train_ahead(spark):
     r, = traffic.section_blocking(stop_events(spark, rows)).collect()
     assert (r.from_station, r.to_station, r.n, r.n_behind_late, r.gain_behind_late, r.gain_behind_other) == ("x", "y", 3, 3, (50 + 10 + 5) / 3, None)
     assert r.blocking is None
+
+
+def earliest(trips, start, at):
+    """Arrivals from one station, by trying all trains again until nothing improves."""
+    best, before = {start: at}, None
+    while best != before:
+        before = dict(best)
+        for stops in trips.values():
+            aboard = False
+            for station, sec in stops:
+                if aboard and sec < best.get(station, 10**9):
+                    best[station] = sec
+                aboard = aboard or best.get(station, 10**9) <= sec
+    return {s: t for s, t in best.items() if s != start}
+
+
+def by_hand(rows, at):
+    """``rows`` (trip, sequence, station, scheduled, delay) to {(from, to): [planned, actual]}."""
+    planned, actual = defaultdict(list), defaultdict(list)
+    late, last = {}, {}
+    for trip, _, station, sec, delay in sorted(rows, key=lambda r: r[:2]):
+        if delay is not None and -3000 <= delay <= 10000:
+            late[trip] = delay
+        a, b = last.get(trip, (0, -10**9))
+        last[trip] = max(a, sec), max(b, sec + late.get(trip, 0))
+        planned[trip].append((station, last[trip][0]))
+        actual[trip].append((station, last[trip][1]))
+    out = defaultdict(lambda: [None, None])
+    for i, trips in enumerate((planned, actual)):
+        for start in {r[2] for r in rows}:
+            for to, sec in earliest(trips, start, at).items():
+                out[start, to][i] = sec
+    return dict(out)
+
+
+def test_travel_times_with_changes_and_missed_trains(spark):
+    rows = [("t1", 1, "a", 100, 0), ("t1", 2, "b", 200, 50), ("t1", 3, "c", 300, None), ("t2", 1, "b", 240, 0), ("t2", 2, "d", 250, 0),
+            ("t3", 1, "b", 400, 20000), ("t3", 2, "d", 390, None), ("t4", 1, "a", 99, 5), ("t4", 2, "e", 500, -450)]
+    se = stop_events(spark, [("L", "2024-01-08", *r) for r in rows])
+    got = {(r.from_station, r.to_station): [r.planned_sec, r.actual_sec] for r in traffic.travel_times(se, 100).collect()}
+    assert got == by_hand(rows, 100)
+    assert got["a", "d"] == [250, 400] and got["a", "c"] == [300, 350] and got["a", "e"] == [None, 104]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_travel_times_of_a_day(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    inp = Inputs(spark, root)
+    rows = inp.stop_events(inp.day()).where("scheduled_sec IS NOT NULL").select("trip_id", "stop_sequence", "station_id", "scheduled_sec", "delay").collect()
+    got = {(r.from_station, r.to_station): [r.planned_sec, r.actual_sec] for r in traffic_jobs.travel_times(spark, root).collect()}
+    assert got and got == by_hand([tuple(r) for r in rows], 28800)
