@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from delaycast.llm.bpe_codec import bpe_round_trip
@@ -42,3 +43,11 @@ def test_files_hold_documents_in_order(spark, corpus, tokenizer_path, tmp_path):
         start += len(ids)
     empty = str(tmp_path / "none")
     assert read_token_files(write_token_files(corpus([]), empty, tokenizer_path, 1), empty).count() == 0
+
+
+def test_long_texts_come_in_small_batches(spark, corpus, tokenizer_path):
+    bpe_round_trip(corpus([]), tokenizer_path)
+    texts = spark.range(0, 1000, 1, 1).selectExpr("repeat('x', 40000) AS text")
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [b["text"].str.len().sum()]}) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) == 40_000_000
+    assert max(r.n for r in sizes) < 10_000_000
