@@ -13,38 +13,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from delaycast.session import use_small_batches
+
 ARCHIVE_ROW_SCHEMA = "feed string, table_name string, row_number long, fields map<string,string>"
 
 
-def _make_unpacker():
-    """The per-partition unzip function, self-contained so executors need no package install."""
+#: CSV records that a task hands on at once.
+RECORDS = 5_000
 
-    def unpack(batches):
-        yield from _unpack_batches(batches)
 
-    def _unpack_batches(batches):
+def _make_unpacker(records: int = RECORDS):
+    """The per-partition unzip function, self-contained so executors need no package install.
+
+    Members are read as streams: a task holds its packed archive and a few records.
+    """
+
+    def unpack(batches):
         import csv
         import io
+        import itertools
         import os
         import zipfile
 
-        import pandas as pd
+        import pyarrow as pa
+
+        def rows_of(member, feed, table):
+            # lines end in line feeds only, so that other line ends within quotes stay as they are
+            reader = csv.DictReader(io.TextIOWrapper(member, encoding="utf-8-sig", newline="\n"))
+            for start in itertools.count(0, records):
+                fields = [[(k, v if v is not None else "") for k, v in rec.items() if k is not None] for rec in itertools.islice(reader, records)]
+                if not fields:
+                    return
+                n = len(fields)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([feed] * n, pa.string()), pa.array([table] * n, pa.string()), pa.array(range(start, start + n), pa.int64()),
+                     pa.array(fields, pa.map_(pa.string(), pa.string()))],
+                    ["feed", "table_name", "row_number", "fields"],
+                )
 
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                feed = os.path.basename(path)
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                feed = os.path.basename(path.as_py())
                 if feed.lower().endswith(".zip"):
                     feed = feed[:-4]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        if not member.lower().endswith(".txt"):
-                            continue
-                        table = os.path.basename(member)[:-4]
-                        text = zf.read(member).decode("utf-8-sig")
-                        for i, rec in enumerate(csv.DictReader(io.StringIO(text))):
-                            out.append((feed, table, i, {k: (v if v is not None else "") for k, v in rec.items() if k is not None}))
-            yield pd.DataFrame(out, columns=["feed", "table_name", "row_number", "fields"])
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
+                    for name in zf.namelist():
+                        if name.lower().endswith(".txt"):
+                            with zf.open(name) as member:
+                                yield from rows_of(member, feed, os.path.basename(name)[:-4])
 
     return unpack
 
@@ -58,7 +74,8 @@ def read_gtfs_archives(spark: SparkSession, path_glob: str) -> DataFrame:
             raise
         # no archive has landed yet
         return spark.createDataFrame([], ARCHIVE_ROW_SCHEMA)
-    return files.mapInPandas(_make_unpacker(), ARCHIVE_ROW_SCHEMA)
+    use_small_batches(spark)
+    return files.mapInArrow(_make_unpacker(), ARCHIVE_ROW_SCHEMA)
 
 
 def archive_table(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
