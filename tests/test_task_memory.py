@@ -1,10 +1,12 @@
 """Tasks hold a part of their rows at a time, whatever they are given."""
 
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
 
 from delaycast.sources.archives import _make_unpacker
+from delaycast.sources.boards import trains_of
 
 
 def test_archives_are_read_record_by_record(tmp_path):
@@ -20,3 +22,16 @@ def test_archives_are_read_record_by_record(tmp_path):
     rows = [r for b in batches for r in b.to_pylist()]
     assert [(r["feed"], r["table_name"], r["row_number"]) for r in rows] == [("20240101", "stops", i) for i in range(5)] + [("20240101", "trips", 0)]
     assert [dict(r["fields"]) for r in rows[4:]] == [{"stop_id": "4", "stop_name": "a\r\nb, 4"}, {"trip_id": "7", "route_id": ""}]
+
+
+def test_few_boards_are_objects_at_once():
+    # made-up boards, one of them cut off
+    board = '<passages gare="87000001"><train><num>{}</num></train><train><num>x</num></train></passages>'
+    bodies = pa.array([board.format(i) for i in range(10_000)] + [None, "<passages>", "<passages/>"])
+    tracemalloc.start()
+    trains = trains_of(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000
+    assert trains[-3:].to_pylist() == [None, None, []]
+    assert [t[0]["num"].as_py() for t in trains[:-3]] == [str(i) for i in range(10_000)]
