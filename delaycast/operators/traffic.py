@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,23 +120,66 @@ def running_times(se: DataFrame) -> DataFrame:
     return timed.where("station_id IS NOT NULL").select("trip_id", "stop_sequence", "station_id", kinds)
 
 
+def direct_rides(stops: DataFrame) -> DataFrame:
+    """When to leave one station to be how early at another without a change: a row per kind and two stations.
+
+    ``leaves`` and ``arrives`` both ascend, since a train is left out if another leaves
+    no earlier and arrives no later.  So many trains a day make them no longer than
+    the day has seconds.
+    """
+    later = stops.select("kind", "trip_id", F.col("stop_sequence").alias("later"), F.col("station_id").alias("to_station"), F.col("sec").alias("arrives"))
+    rides = stops.join(later, ["kind", "trip_id"]).where("later > stop_sequence AND to_station <> station_id")
+    route = ["kind", "station_id", "to_station"]
+    fastest = rides.groupBy(*route, F.col("sec").alias("leaves")).agg(F.min("arrives").alias("arrives"))
+    leaving_later = Window.partitionBy(*route).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    useful = fastest.withColumn("others", F.min("arrives").over(leaving_later)).where("others IS NULL OR arrives < others")
+    rides = useful.groupBy(*route).agg(F.array_sort(F.collect_list(F.struct("leaves", "arrives"))).alias("rides"))
+    return rides.select(*route, "rides.leaves", "rides.arrives")
+
+
+def make_ride_finder():
+    """A function of ``leaves``, ``arrives`` and travellers' times at the station: when each arrives, null without a train."""
+
+    @F.arrow_udf("array<int>")
+    def arrivals(leaves: pa.Array, arrives: pa.Array, times: pa.Array) -> pa.Array:
+        import numpy as np
+        import pyarrow as pa
+
+        no_train = np.int32(-2**31)
+        found, offsets = [np.empty(0, "int32")], [0]
+        for train, arrival, at in zip(leaves, arrives, times, strict=True):
+            first = np.searchsorted(train.values.to_numpy(), at.values.to_numpy())
+            found.append(np.append(arrival.values.to_numpy(), no_train)[first])
+            offsets.append(offsets[-1] + len(first))
+        secs = np.concatenate(found)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(secs, pa.int32(), mask=secs == no_train))
+
+    return arrivals
+
+
 def travel_times(se: DataFrame, instant: int) -> DataFrame:
     """How early one gets from every station to every other on one day, setting out at ``instant``, changes included.
 
-    Each step boards all trains that can be caught at stations reached earlier than
-    known before, and ends when no arrival improves: after as many steps as the
-    longest useful chain of trains.  Needs a checkpoint folder.
+    Each step takes the next useful train to every station from those reached earlier
+    than known before, and ends when no arrival improves: after as many steps as the
+    longest useful chain of trains.  Trains are compared once, before the steps, whose
+    work depends on the stations alone.  Needs a checkpoint folder.
     """
-    stops = running_times(se).where(F.col("sec") >= instant).checkpoint()
-    trains = stops.select("kind", F.col("station_id").alias("to_station"), "trip_id", "stop_sequence", F.col("sec").alias("leaves"))
+    # few bytes make many rows here, so the number of tasks must not follow from bytes
+    tasks = int(se.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stops = running_times(se).where(F.col("sec") >= instant).repartition(tasks, "kind", "trip_id").checkpoint()
+    rides = direct_rides(stops).repartition(tasks, "kind", "station_id").checkpoint()
+    next_arrivals = make_ride_finder()
     route = ["kind", "from_station", "to_station"]
     reached = stops.select("kind", F.col("station_id").alias("from_station"), F.col("station_id").alias("to_station"), F.lit(instant).alias("sec")).distinct()
     reached = reached.withColumn("earlier", F.lit(True)).checkpoint()
     while not reached.where("earlier").isEmpty():
-        caught = reached.where("earlier").join(trains, ["kind", "to_station"]).where("leaves >= sec")
-        boarded = caught.groupBy("kind", "from_station", "trip_id").agg(F.min("stop_sequence").alias("boarded"))
-        arrivals = boarded.join(stops, ["kind", "trip_id"]).where("stop_sequence > boarded").select("kind", "from_station", F.col("station_id").alias("to_station"), "sec")
-        known = reached.select(*route, "sec", F.col("sec").alias("known")).unionByName(arrivals, allowMissingColumns=True)
+        waiting = reached.where("earlier").groupBy("kind", F.col("to_station").alias("station_id")).agg(F.collect_list(F.struct("from_station", "sec")).alias("waiting"))
+        caught = rides.join(waiting, ["kind", "station_id"]).select(
+            "kind", "to_station", "waiting.from_station", next_arrivals("leaves", "arrives", F.col("waiting.sec")).alias("sec")
+        )
+        arrivals = caught.select("kind", "to_station", F.explode(F.arrays_zip("from_station", "sec")).alias("a")).select("kind", "a.from_station", "to_station", "a.sec")
+        known = reached.select(*route, "sec", F.col("sec").alias("known")).unionByName(arrivals.where("sec IS NOT NULL"), allowMissingColumns=True)
         known = known.groupBy(*route).agg(F.min("sec").alias("sec"), F.min("known").alias("known"))
         reached = known.select(*route, "sec", (F.col("known").isNull() | (F.col("sec") < F.col("known"))).alias("earlier")).checkpoint()
     by_kind = lambda k: F.min(F.when(F.col("kind") == k, F.col("sec"))).cast("int").alias(f"{k}_sec")

@@ -87,6 +87,17 @@ def test_travel_times_with_changes_and_missed_trains(spark):
     assert got["a", "d"] == [250, 400] and got["a", "c"] == [300, 350] and got["a", "e"] == [None, 104]
 
 
+def test_only_trains_that_none_beats_are_tried(spark):
+    # 200 trains within 40 seconds; every second one takes longer
+    rows = [("L", "2024-01-08", f"t{i}", s, "abc"[s], 100 + i % 5 * 10 + s * (60 if i % 2 else 90), None) for i in range(200) for s in range(3)]
+    rides = traffic.direct_rides(traffic.running_times(stop_events(spark, rows))).collect()
+    got = {(r.kind, r.station_id, r.to_station): (r.leaves, r.arrives) for r in rides}
+    five = range(0, 50, 10)
+    want = {("a", "b"): ([100 + i for i in five], [160 + i for i in five]), ("a", "c"): ([100 + i for i in five], [220 + i for i in five]),
+            ("b", "c"): ([160 + i for i in five] + [210, 220, 230], [220 + i for i in five] + [300, 310, 320])}
+    assert len(rides) == 6 and got == {(kind, *route): times for kind in ("planned", "actual") for route, times in want.items()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_travel_times_of_a_day(spark, data_root, folder):
     root = os.path.join(data_root, folder)
